@@ -36,7 +36,7 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
 
 def _support_filter(ratings: DataFrame, key: str, minimum: int) -> DataFrame:
     supported = ratings.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= minimum).select(key)
-    return ratings.join(supported, key, "left_semi")
+    return ratings.join(supported, key, "left_semi").select(*ratings.columns)
 
 
 def filter_item_support(ratings: DataFrame, min_users: int = 25) -> DataFrame:
@@ -85,7 +85,7 @@ def select_targets(ratings: DataFrame, targets: DataFrame, item: str = ITEM) ->
     Unknown or repeated targets change nothing: the semi-join keeps each
     rating at most once.
     """
-    return ratings.join(targets.select(F.col(item)).distinct(), item, "left_semi")
+    return ratings.join(targets.select(F.col(item)).distinct(), item, "left_semi").select(*ratings.columns)
 
 
 def present_targets(ratings: DataFrame, targets: DataFrame) -> DataFrame:

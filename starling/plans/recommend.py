@@ -212,3 +212,82 @@ def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reviewers per product (HyperLogLog++, 1% rsd)."""
     rated = read_reviews(spark, data_dir).where(F.col(R.RATING).isNotNull())
     return rated.groupBy(R.ITEM).agg(F.approx_count_distinct(R.USER, 0.01).cast("double").alias("estimate"))
+
+
+# DuckDB statements stating what the recommender jobs return, over the tables
+# registered as views under their own names.
+
+_LATEST_CTE = """
+latest AS (
+  SELECT reviewerID, asin, overall, unixReviewTime FROM (
+    SELECT *, row_number() OVER (PARTITION BY reviewerID, asin ORDER BY unixReviewTime DESC, overall DESC) AS rn
+    FROM product_reviews WHERE overall IS NOT NULL) WHERE rn = 1)"""
+
+_FILTERED_CTE = _LATEST_CTE + """,
+f1 AS (SELECT * FROM latest WHERE asin IN (SELECT asin FROM latest GROUP BY asin HAVING count(*) >= 25)),
+f AS (SELECT reviewerID, asin, overall FROM f1
+      WHERE reviewerID IN (SELECT reviewerID FROM f1 GROUP BY reviewerID HAVING count(*) >= 5)),
+means AS (SELECT asin, avg(overall) AS m FROM f GROUP BY asin),
+c AS (SELECT f.reviewerID, f.asin, f.overall, f.overall - means.m AS a FROM f JOIN means USING (asin)),
+targets AS (SELECT DISTINCT asin FROM target_items WHERE asin IN (SELECT asin FROM f))"""
+
+
+def _similarity_cte(pair_filter: str) -> str:
+    return f""",
+pairs AS (
+  SELECT t.asin, o.asin AS neighbor, sum(t.a * o.a) AS num, sum(t.a * t.a) AS si, sum(o.a * o.a) AS sj,
+         count(*) AS n_common
+  FROM c t JOIN c o ON t.reviewerID = o.reviewerID AND t.asin <> o.asin
+  WHERE {pair_filter}
+  GROUP BY t.asin, o.asin HAVING count(*) >= 2),
+sim0 AS (SELECT asin, neighbor, round_even(num / nullif(sqrt(si) * sqrt(sj), 0) * 100, 0) AS sim_h, n_common FROM pairs),
+sim AS (SELECT asin, neighbor, sim_h / 100 AS sim, sim_h, n_common FROM sim0 WHERE sim_h > 0),
+nb AS (SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin ORDER BY sim_h DESC, neighbor) AS INTEGER) AS rank FROM sim)
+  WHERE rank <= 50),
+nr AS (SELECT nb.asin, f.reviewerID, nb.neighbor, f.overall AS rating, nb.sim, nb.sim_h FROM nb JOIN f ON f.asin = nb.neighbor),
+nr2 AS (SELECT * FROM nr SEMI JOIN (SELECT asin, reviewerID FROM nr GROUP BY ALL HAVING count(*) >= 2) q USING (asin, reviewerID)),
+pr AS (SELECT asin, reviewerID, round_even(100.0 * sum(sim_h * rating) / sum(sim_h), 0) / 100 AS prediction
+       FROM nr2 GROUP BY asin, reviewerID),
+rec AS (SELECT pr.* FROM pr ANTI JOIN f USING (reviewerID, asin))"""
+
+
+_TARGET_CHAIN = _FILTERED_CTE + _similarity_cte("t.asin IN (SELECT asin FROM targets)")
+_ALL_CHAIN = _FILTERED_CTE + _similarity_cte("TRUE")
+
+LATEST_RATINGS_SQL = f"WITH {_LATEST_CTE} SELECT reviewerID, asin, overall, unixReviewTime FROM latest"
+FILTER_ITEM_SUPPORT_SQL = f"WITH {_FILTERED_CTE} SELECT reviewerID, asin, overall FROM f1"
+FILTER_USER_SUPPORT_SQL = f"WITH {_FILTERED_CTE} SELECT reviewerID, asin, overall FROM f"
+TARGET_ITEM_RATINGS_SQL = f"WITH {_FILTERED_CTE} SELECT * FROM f WHERE asin IN (SELECT asin FROM target_items)"
+ITEM_PROFILES_SQL = f"""WITH {_FILTERED_CTE}
+SELECT asin, count(*) AS n_raters, avg(overall) AS mean,
+       list({{'reviewerID': reviewerID, 'overall': overall}} ORDER BY reviewerID) AS ratings
+FROM f GROUP BY asin"""
+USER_PROFILES_SQL = f"""WITH {_FILTERED_CTE}
+SELECT reviewerID, count(*) AS n_items, list({{'asin': asin, 'overall': overall}} ORDER BY asin) AS ratings
+FROM f GROUP BY reviewerID"""
+UTILITY_MATRIX_COO_SQL = f"""WITH {_LATEST_CTE}
+SELECT 'ratings' AS matrix_label, dense_rank() OVER (ORDER BY reviewerID) - 1 AS i,
+       dense_rank() OVER (ORDER BY asin) - 1 AS j, overall AS value, reviewerID, asin
+FROM latest"""
+CO_RATED_PAIRS_SQL = f"""WITH {_FILTERED_CTE},
+rows AS (
+  SELECT t.asin, o.asin AS other_asin, t.reviewerID, t.overall AS r_target, o.overall AS r_other
+  FROM f t JOIN f o ON t.reviewerID = o.reviewerID AND t.asin <> o.asin
+  WHERE t.asin IN (SELECT asin FROM targets))
+SELECT r.* FROM rows r SEMI JOIN (SELECT asin, other_asin FROM rows GROUP BY ALL HAVING count(*) >= 2) q
+USING (asin, other_asin)"""
+ITEM_SIMILARITY_SQL = f"WITH {_TARGET_CHAIN} SELECT asin, neighbor, sim, n_common FROM sim"
+TOP_NEIGHBORS_SQL = f"WITH {_TARGET_CHAIN} SELECT asin, rank, neighbor, sim FROM nb"
+NEIGHBOR_RATINGS_SQL = f"WITH {_TARGET_CHAIN} SELECT asin, reviewerID, neighbor, rating, sim FROM nr2"
+PREDICT_RATINGS_SQL = f"WITH {_TARGET_CHAIN} SELECT asin, reviewerID, prediction FROM pr"
+RECOMMEND_TARGET_ITEMS_SQL = f"WITH {_TARGET_CHAIN} SELECT asin, reviewerID, prediction FROM rec"
+PREDICTIONS_BY_ITEM_SQL = f"""WITH {_TARGET_CHAIN}
+SELECT asin, count(*) AS n, list({{'reviewerID': reviewerID, 'prediction': prediction}} ORDER BY reviewerID) AS predictions
+FROM rec GROUP BY asin"""
+ITEM_SIMILARITY_ALL_PAIRS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, neighbor, sim, n_common FROM sim"
+TOP_NEIGHBORS_ALL_ITEMS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, rank, neighbor, sim FROM nb"
+RECOMMEND_ALL_ITEMS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, reviewerID, prediction FROM rec"
+ITEM_SUPPORT_SQL = """
+SELECT asin, count(DISTINCT reviewerID) AS n_raters FROM product_reviews WHERE overall IS NOT NULL GROUP BY asin
+"""

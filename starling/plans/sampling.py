@@ -95,3 +95,65 @@ def sampler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and hash samplers at 2% and 0.5% on the account key."""
     return compare_samplers(read_transactions(spark, data_dir), "user_id", "amount")
 
+
+
+# DuckDB statements stating what the sampling jobs return, over the tables
+# registered as views under their own names.
+
+
+def _hash_sql(key: str) -> str:
+    """The sampling hash of ``key``: first 15 hex digits of md5('42:' || key)."""
+    return f"('0x' || substr(md5('42:' || {key}), 1, 15))::BIGINT"
+
+
+def _stats_sql(rows: str, value: str) -> str:
+    return f"SELECT count({value}) AS n, avg({value}) AS mean, stddev_pop({value}) AS std FROM ({rows})"
+
+
+def _exact_keys_sql(table: str, key: str, percent: float) -> str:
+    return f"""
+SELECT {key} FROM (
+  SELECT {key}, row_number() OVER (ORDER BY {_hash_sql(key)}, {key}) AS rn
+  FROM (SELECT DISTINCT {key} FROM {table} WHERE {key} IS NOT NULL))
+WHERE rn <= (SELECT floor(count(DISTINCT {key}) * CAST({percent} AS DOUBLE)) FROM {table})"""
+
+
+def _hash_rows_sql(table: str, key: str, buckets: int, columns: str = "*") -> str:
+    return f"SELECT {columns} FROM {table} WHERE {key} IS NOT NULL AND {_hash_sql(key)} % {buckets} = 0"
+
+
+def _exact_rows_sql(table: str, key: str, percent: float, columns: str = "*") -> str:
+    return f"SELECT {columns} FROM {table} WHERE {key} IN ({_exact_keys_sql(table, key, percent)})"
+
+
+TX_COLUMNS = "txn_id, txn_time, user_id, amount"
+REVIEW_COLUMNS = "reviewerID, asin, overall, verified, unixReviewTime, reviewText"
+
+SAMPLE_KEYS_HASH_SQL = _hash_rows_sql("bank_transactions", "user_id", 50, TX_COLUMNS)
+SAMPLE_KEYS_EXACT_SQL = _exact_rows_sql("bank_transactions", "user_id", 0.02, TX_COLUMNS)
+MEAN_STD_SQL = _stats_sql("SELECT amount FROM bank_transactions", "amount")
+SAMPLE_STATS_HASH_SQL = _stats_sql(SAMPLE_KEYS_HASH_SQL, "amount")
+SAMPLE_STATS_EXACT_SQL = _stats_sql(SAMPLE_KEYS_EXACT_SQL, "amount")
+HASH_BUCKET_STATS_SQL = f"""
+WITH b AS (
+  SELECT CAST({_hash_sql('user_id')} % 50 AS INTEGER) AS bucket, user_id, amount
+  FROM bank_transactions WHERE user_id IS NOT NULL),
+s AS (SELECT bucket, count(DISTINCT user_id) AS n_keys, count(amount) AS n, avg(amount) AS mean,
+             stddev_pop(amount) AS std FROM b GROUP BY bucket)
+SELECT CAST(r.i AS INTEGER) AS bucket, coalesce(s.n_keys, 0) AS n_keys, coalesce(s.n, 0) AS n, s.mean, s.std
+FROM range(50) r(i) LEFT JOIN s ON s.bucket = r.i
+"""
+SAMPLE_STATS_EXACT_BY_REVIEWER_SQL = _stats_sql(
+    _exact_rows_sql("product_reviews", "reviewerID", 0.02, "overall"), "overall"
+)
+SAMPLE_STATS_HASH_BY_REVIEWER_SQL = _stats_sql(_hash_rows_sql("product_reviews", "reviewerID", 50, "overall"), "overall")
+SAMPLE_REVIEWS_BY_REVIEWER_SQL = _hash_rows_sql("product_reviews", "reviewerID", 50, REVIEW_COLUMNS)
+SAMPLER_COMPARISON_SQL = " UNION ALL ".join(
+    f"SELECT '{method}' AS method, CAST({percent} AS DOUBLE) AS percent, * FROM ({_stats_sql(rows, 'amount')})"
+    for percent, buckets in ((0.02, 50), (0.005, 200))
+    for method, rows in (
+        ("exact", _exact_rows_sql("bank_transactions", "user_id", percent, "amount")),
+        ("hash", _hash_rows_sql("bank_transactions", "user_id", buckets, "amount")),
+    )
+)
+DISTINCT_KEYS_SQL = "SELECT CAST(count(DISTINCT user_id) AS DOUBLE) AS estimate FROM bank_transactions"

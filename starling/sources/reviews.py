@@ -73,3 +73,8 @@ def load_reviews_json_quarantine(
     counts = {r["status"]: r["n"] for r in combined.groupBy("status").agg(F.count("*").alias("n")).collect()}
     log.info("review lines loaded: %d ok, %d quarantined", counts.get("ok", 0), counts.get("quarantined", 0))
     return combined
+
+
+# DuckDB statement stating what loading returns for files written from the
+# review table (registered as a view under its own name).
+LOAD_REVIEWS_SQL = "SELECT reviewerID, asin, overall, verified, unixReviewTime, reviewText FROM product_reviews"

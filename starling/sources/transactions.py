@@ -44,3 +44,10 @@ def load_transactions_csv(
     """Parse transaction files and write ``(key, value)`` to a table."""
     out = out_path or work_path(spark, "transactions")
     return write_table(read_transactions_csv(spark, path, key_col, value_col), out)
+
+
+# DuckDB statements stating what loading returns for files written from the
+# transaction table (registered as a view under its own name): key at
+# position 2, amount at position 3; and the de-duplicated stream load.
+LOAD_TRANSACTIONS_SQL = "SELECT user_id AS key, amount AS value FROM bank_transactions"
+LOAD_TRANSACTIONS_DEDUP_SQL = "SELECT DISTINCT txn_id, txn_time, user_id, amount FROM bank_transactions"
