@@ -96,3 +96,19 @@ def assert_same_rows(spark_rows, duck_rows, columns, rel=1e-6, abs_=1e-9):
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     for a, b in zip(left, right):
         assert _close(a, b, rel, abs_), f"rows differ on {columns}:\n spark  {a}\n duckdb {b}"
+
+
+def assert_same_large_table(result, con, sql, places: int = 9):
+    """Compare a large flat result with a DuckDB statement inside DuckDB:
+    both multiset differences (doubles rounded to ``places``) must be empty."""
+    got = result.toArrow()
+    con.register("got_rows", got)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want_rows AS {sql}")
+    doubles = {f.name for f in got.schema if str(f.type) == "double"}
+    cols = ", ".join(f"round({c}, {places}) AS {c}" if c in doubles else c for c in got.column_names)
+    n_got = con.execute("SELECT count(*) FROM got_rows").fetchall()[0][0]
+    n_want = con.execute("SELECT count(*) FROM want_rows").fetchall()[0][0]
+    assert n_got == n_want, f"row counts differ: spark {n_got} duckdb {n_want}"
+    for a, b in (("got_rows", "want_rows"), ("want_rows", "got_rows")):
+        extra = con.execute(f"SELECT {cols} FROM {a} EXCEPT ALL SELECT {cols} FROM {b} LIMIT 5").fetchall()
+        assert not extra, f"rows only in {a}: {extra}"
