@@ -29,6 +29,15 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
+def has_tokens(text: Column | str) -> Column:
+    """True when ``text`` holds at least one token (null for null text).
+
+    Stops at the first match, so it is cheap enough to run as a pushed-down
+    filter, unlike counting all tokens.
+    """
+    return F.lower(_col(text)).rlike(TOKEN_PATTERN)
+
+
 def words(text: Column | str) -> Column:
     """Array of the lower-cased, white-space separated words of ``text``."""
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)
@@ -56,3 +65,33 @@ def letter_count_structs(text: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def with_token_occurrences(df, tokens: str = "tokens", out: str = "occurrences"):
+    """Add ``out``: each distinct token of the ``tokens`` array with its number
+    of occurrences, as an array of ``(token, occ)`` structs in token order.
+
+    Computed inside the row: sort the tokens once, find where each run of
+    equal tokens ends, and take run lengths from consecutive ends.  The sorted
+    array and the run ends are stored as columns first, so the lambdas only
+    read them.  A document's counts never need a shuffle keyed by document.
+    """
+    s, e = "_sorted_tokens", "_run_ends"
+    n = F.size(F.col(s))
+    ends = F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: (i == n) | (F.try_element_at(F.col(s), i) != F.try_element_at(F.col(s), i + 1)),
+    )
+    runs = F.zip_with(
+        F.col(e),
+        F.concat(F.array(F.lit(0)), F.col(e)),
+        lambda end, prev: F.struct(
+            F.try_element_at(F.col(s), end).alias("token"), (end - prev).cast("bigint").alias("occ")
+        ),
+    )
+    return (
+        df.withColumn(s, F.array_sort(F.col(tokens)))
+        .withColumn(e, F.when(n > 0, ends).otherwise(F.array().cast("array<int>")))
+        .withColumn(out, F.filter(runs, lambda r: r["occ"].isNotNull()))
+        .drop(s, e)
+    )

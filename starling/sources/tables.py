@@ -42,9 +42,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy per-row work (tokenising text) uses every core.
+
+    A table stored as a few large row groups, or a gzip file, scans as a few
+    tasks.  When the scan has fewer partitions than the cluster's default
+    parallelism, rows are dealt round-robin over that many partitions; a
+    large table already scans as many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six review fields the jobs use, from the ``product_reviews`` table."""
-    return read_table(spark, data_dir, "product_reviews").select(*REVIEW_FIELDS)
+    return spread(read_table(spark, data_dir, "product_reviews").select(*REVIEW_FIELDS))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,55 +228,6 @@ def start_recommend_targets(
 # --- word-rating association -------------------------------------------------
 
 
-def _term_contributions(batch: DataFrame) -> DataFrame:
-    """Additive per-token sums of one batch of reviews, plus one global row
-    (null token) holding the sums of the rating and flag moments."""
-    obs = A.review_observations(batch).withColumn("doc_id", F.monotonically_increasing_id())
-    occ = (
-        obs.select("doc_id", "n_tokens", "rating", "flag", F.explode("tokens").alias("token"))
-        .groupBy("doc_id", "n_tokens", "rating", "flag", "token")
-        .agg(F.count("*").alias("occ"))
-    )
-    x = F.col("occ") / F.col("n_tokens")
-    per_token = occ.groupBy("token").agg(
-        F.sum("occ").alias("c"),
-        F.sum(x).alias("sx"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(x * F.col("rating")).alias("sxy"),
-        F.sum(x * F.col("flag")).alias("sxv"),
-    )
-    y, v = F.col("rating"), F.col("flag").cast("double")
-    overall = obs.agg(
-        F.count("*").alias("N"),
-        F.sum(y).alias("sy"),
-        F.sum(y * y).alias("syy"),
-        F.sum(v).alias("sv"),
-        F.sum(v * v).alias("svv"),
-        F.sum(y * v).alias("syv"),
-    ).where(F.col("N") > 0)
-    return per_token.unionByName(overall.withColumn("token", F.lit(None).cast("string")), allowMissingColumns=True)
-
-
-def _ranking_from_state(state: DataFrame, k: int, extremes: int, tests: int) -> DataFrame:
-    counts = state.where(F.col("token").isNotNull())
-    vocab = rank_top(counts.select(F.col("token").alias("term"), F.col("c").alias("n")), "term", "n", k)
-    sums = vocab.select("term").join(
-        counts.select(F.col("token").alias("term"), "sx", "sxx", "sxy", "sxv"), "term"
-    )
-    g = state.where(F.col("token").isNull())
-    N = F.col("N").cast("double")
-    my, mv = F.col("sy") / N, F.col("sv") / N
-    moments = g.select(
-        F.col("N"),
-        my.alias("my"),
-        F.greatest(F.col("syy") / N - my * my, F.lit(0.0)).alias("vy"),
-        mv.alias("mv"),
-        F.greatest(F.col("svv") / N - mv * mv, F.lit(0.0)).alias("vv"),
-        (F.col("syv") / N - my * mv).alias("cyv"),
-    )
-    return A.extreme_terms(A.fits_from_sums(sums, moments, tests), extremes)
-
-
 def start_word_rating_association(
     stream: DataFrame,
     state_root: str,
@@ -298,14 +249,9 @@ def start_word_rating_association(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = read_latest(spark, state_root, TERM_STATE_SCHEMA, before=batch_id)
-        combined = previous.unionByName(_term_contributions(batch), allowMissingColumns=True)
-        sum_cols = ["c", "sx", "sxx", "sxy", "sxv", "N", "sy", "syy", "sv", "svv", "syv"]
-        merged = combined.groupBy("token").agg(*[F.sum(c).alias(c) for c in sum_cols])
-        merged = merged.select(
-            "token", *[F.col(c).cast("bigint" if c in ("c", "N") else "double").alias(c) for c in sum_cols]
-        )
-        write_snapshot(merged, state_root, batch_id)
+        contribution = A.token_sums(A.review_observations(batch))
+        write_snapshot(A.merge_token_sums(previous, contribution), state_root, batch_id)
         state = read_latest(spark, state_root, TERM_STATE_SCHEMA)
-        write_snapshot(_ranking_from_state(state, k, extremes, tests), out_root, batch_id)
+        write_snapshot(A.extreme_terms(A.fits_from_token_sums(state, k, tests), extremes), out_root, batch_id)
 
     return _start(stream.select(*REVIEW_FIELDS), checkpoint, "append", merge, trigger)
