@@ -50,4 +50,6 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The written schema is known: an empty result (no data files) reads back
+    # as an empty table instead of failing schema inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
