@@ -49,11 +49,22 @@ def filter_user_support(ratings: DataFrame, min_items: int = 5) -> DataFrame:
     return _support_filter(ratings, USER, min_items)
 
 
-def filtered_ratings(reviews: DataFrame, min_users: int = 25, min_items: int = 5) -> DataFrame:
+def filtered_ratings(
+    reviews: DataFrame, min_users: int = 25, min_items: int = 5, materialize: bool = False
+) -> DataFrame:
     """Latest ratings, then the product filter, then the reviewer filter, once
-    each.  A product may end below ``min_users``; that is intended."""
+    each.  A product may end below ``min_users``; that is intended.
+
+    With ``materialize=True`` the result is checkpointed to the shared
+    checkpoint folder: the recommender reads it in five places, and each
+    recomputation would shuffle every review again.
+    """
     latest = latest_ratings(reviews).select(USER, ITEM, RATING)
-    return filter_user_support(filter_item_support(latest, min_users), min_items)
+    filtered = filter_user_support(filter_item_support(latest, min_users), min_items)
+    if materialize:
+        work_path(filtered.sparkSession, "filtered-ratings")  # makes sure a checkpoint folder is configured
+        filtered = filtered.checkpoint(eager=True)
+    return filtered
 
 
 def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5, max_rounds: int = 100) -> DataFrame:
