@@ -436,3 +436,15 @@ def test_results_ignore_partitioning(spark):
     b = sorted(tuple(r) for r in SM.sample_keys_exact(df.coalesce(1), "k", 0.5).collect())
     assert a == b
     assert math.isclose(stats(df)[1], (25.0 * 8 + 99.0) / 9)
+
+
+def test_salted_reviewer_join_equals_plain_join(spark):
+    rows = [("hot", f"i{j}", float(1 + j % 5)) for j in range(300)]
+    rows += [(f"u{k}", f"i{(k * 7 + j) % 300}", float(1 + (k + j) % 5)) for k in range(200) for j in range(6)]
+    r = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
+    left = r.select("reviewerID", "asin", F.col("overall").alias("x"))
+    right = r.select("reviewerID", F.col("asin").alias("nb"), F.col("overall").alias("y"))
+    salted = S.join_by_reviewer(left, right, "nb", chunk=50)
+    plain = left.join(right, "reviewerID").select(*salted.columns)
+    assert salted.count() == plain.count() == 300 * 300 + 200 * 36
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
