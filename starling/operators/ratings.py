@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.session import work_path
+from starling.session import materialize
 
 USER, ITEM, RATING, TIME = "reviewerID", "asin", "overall", "unixReviewTime"
 
@@ -50,20 +50,19 @@ def filter_user_support(ratings: DataFrame, min_items: int = 5) -> DataFrame:
 
 
 def filtered_ratings(
-    reviews: DataFrame, min_users: int = 25, min_items: int = 5, materialize: bool = False
+    reviews: DataFrame, min_users: int = 25, min_items: int = 5, store: bool = False
 ) -> DataFrame:
     """Latest ratings, then the product filter, then the reviewer filter, once
     each.  A product may end below ``min_users``; that is intended.
 
-    With ``materialize=True`` the result is checkpointed to the shared
-    checkpoint folder: the recommender reads it in five places, and each
-    recomputation would shuffle every review again.
+    With ``store=True`` the result is written once to a table in the shared
+    folder: the recommender reads it in five places, and each recomputation
+    would shuffle every review again.
     """
     latest = latest_ratings(reviews).select(USER, ITEM, RATING)
     filtered = filter_user_support(filter_item_support(latest, min_users), min_items)
-    if materialize:
-        work_path(filtered.sparkSession, "filtered-ratings")  # makes sure a checkpoint folder is configured
-        filtered = filtered.checkpoint(eager=True)
+    if store:
+        filtered = materialize(filtered, "filtered-ratings")
     return filtered
 
 
@@ -72,16 +71,14 @@ def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5, m
     every reviewer ``min_items``: alternate both filters until a round
     removes nothing.
 
-    Each round's result is checkpointed to the shared checkpoint folder, so
-    the plan does not grow with the number of rounds and a lost executor
-    only recomputes the current round.
+    Each round's result is written to a table in the shared folder, so the
+    plan does not grow with the number of rounds and a lost executor only
+    recomputes the current round.
     """
-    spark = ratings.sparkSession
-    work_path(spark, "kcore")  # makes sure a checkpoint folder is configured
-    current = ratings.checkpoint(eager=True)
+    current = materialize(ratings, "kcore-round")
     size = current.count()
     for _ in range(max_rounds):
-        nxt = filter_user_support(filter_item_support(current, min_users), min_items).checkpoint(eager=True)
+        nxt = materialize(filter_user_support(filter_item_support(current, min_users), min_items), "kcore-round")
         new_size = nxt.count()
         current = nxt
         if new_size == size:
@@ -137,19 +134,18 @@ def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
     The distinct values are range-partitioned and sorted; each partition's
     size gives its offset (a small table, one row per partition), and a
     value's index is its offset plus its position inside the partition.
-    The sorted values are checkpointed first so both passes see the same
-    partitions.
+    The numbered values are stored first, so both passes see the same
+    positions.
     """
     spark = values.sparkSession
-    work_path(spark, "dense-index")  # makes sure a checkpoint folder is configured
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
+    ordered = materialize(
         distinct.repartitionByRange(n_parts, F.col(column))
         .sortWithinPartitions(column)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "dense-index",
     )
     sizes = ordered.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     offsets = sizes.select(

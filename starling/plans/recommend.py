@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from starling.operators import ratings as R
 from starling.operators import similarity as S
-from starling.session import work_path, write_table
+from starling.session import materialize, work_path, write_table
 from starling.sources.tables import read_reviews, read_targets
 
 MIN_USERS, MIN_ITEMS, NEIGHBOURS, MIN_COMMON, MIN_NEIGHBOURS = 25, 5, 50, 2, 2
 
 
 def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.filtered_ratings(read_reviews(spark, data_dir), MIN_USERS, MIN_ITEMS, materialize=True)
+    return R.filtered_ratings(read_reviews(spark, data_dir), MIN_USERS, MIN_ITEMS, store=True)
 
 
 def _targets(spark: SparkSession, data_dir: str, filtered: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend(reviews: DataFrame, targets: DataFrame) -> DataFrame:
     """Predicted ratings of the target products for reviewers who have not
     rated them: ``(asin, reviewerID, prediction)``."""
-    filtered = R.filtered_ratings(reviews, MIN_USERS, MIN_ITEMS, materialize=True)
+    filtered = R.filtered_ratings(reviews, MIN_USERS, MIN_ITEMS, store=True)
     present = R.present_targets(filtered, targets)
     nb = S.top_neighbors(S.item_similarity(filtered, present, MIN_COMMON), NEIGHBOURS)
     return S.exclude_rated(S.predict_ratings(filtered, nb, MIN_NEIGHBOURS), filtered)
@@ -180,8 +180,7 @@ def holdout_error(reviews: DataFrame) -> DataFrame:
     )
     held = latest.join(last, [R.USER, R.ITEM], "left_semi").select(R.USER, R.ITEM, R.RATING)
     train = latest.select(R.USER, R.ITEM, R.RATING).join(last, [R.USER, R.ITEM], "left_anti")
-    work_path(reviews.sparkSession, "holdout")  # makes sure a checkpoint folder is configured
-    filtered = R.filter_user_support(R.filter_item_support(train, MIN_USERS), MIN_ITEMS).checkpoint(eager=True)
+    filtered = materialize(R.filter_user_support(R.filter_item_support(train, MIN_USERS), MIN_ITEMS), "holdout-train")
     targets = held.select(R.ITEM).distinct()
     nb = S.top_neighbors(S.item_similarity(filtered, targets, MIN_COMMON), NEIGHBOURS)
     candidates = held.select(R.USER, R.ITEM).join(nb.select(R.ITEM, "neighbor", "sim_h"), R.ITEM)

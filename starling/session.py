@@ -46,6 +46,10 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
     Reading the written files back cuts the lineage, so later stages and
     retries start from stored data instead of recomputing the plan.
     """
+    if partition_by:
+        # Rows of one partition value go to few tasks (few files per value);
+        # adaptive execution splits a value that holds too many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,3 +57,14 @@ def write_table(df, path: str, partition_by: list[str] | None = None):
     # The written schema is known: an empty result (no data files) reads back
     # as an empty table instead of failing schema inference.
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once into a Parquet table under the shared root and
+    return the stored table.
+
+    Used where a result feeds several later steps or an iteration: the plan
+    is cut there, retries restart from stored data, and (unlike an RDD
+    checkpoint without caching) the input is computed only once.
+    """
+    return write_table(df, work_path(df.sparkSession, name))
