@@ -448,3 +448,38 @@ def test_salted_reviewer_join_equals_plain_join(spark):
     plain = left.join(right, "reviewerID").select(*salted.columns)
     assert salted.count() == plain.count() == 300 * 300 + 200 * 36
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_generic_ols_on_dense_frequencies_equals_word_fits(spark):
+    from starling.operators.stats import ols_controlled, ols_simple, slope_significance, standardize
+
+    obs = A.review_observations(regression_reviews(spark))
+    dense = A.term_frequencies_dense(obs, A.vocabulary(obs, 1000)).withColumn("v", F.col("flag").cast("double"))
+    fits = {(r["term"], r["model"]): r for r in A.word_rating_fits(obs, 1000, 1000).collect()}
+    simple = slope_significance(ols_simple(dense, "term", "rel_freq", "rating")).collect()
+    controlled = slope_significance(ols_controlled(dense, "term", "rel_freq", "rating", "v")).collect()
+    for model, rows in (("simple", simple), ("controlled", controlled)):
+        for r in rows:
+            want = fits[(r["term"], model)]
+            assert r["df"] == want["df"]
+            if want["beta"] is None:
+                assert r["beta"] is None
+            else:
+                assert r["beta"] == pytest.approx(want["beta"], abs=1e-9)
+                assert r["se"] == pytest.approx(want["se"], abs=1e-9)
+                assert (r["t"] is None) == (want["t"] is None)
+                assert r["p"] == pytest.approx(want["p"], abs=1e-9)
+    # Standardising within the group leaves the fit unchanged.
+    z = standardize(dense, ["rel_freq", "rating"], group="term")
+    z_fit = {r["term"]: r["beta"] for r in ols_simple(z, "term", "rel_freq_z", "rating_z").collect()}
+    assert z_fit["good"] == pytest.approx(fits[("good", "simple")]["beta"], abs=1e-9)
+
+
+def test_standardize_whole_table_and_groups(spark):
+    from starling.operators.stats import standardize
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", 5.0)], "g string, x double")
+    whole = {(r["g"], r["x"]): r["x_z"] for r in standardize(df, ["x"]).collect()}
+    assert whole[("a", 1.0)] == pytest.approx((1.0 - 3.5) / math.sqrt(2.75))
+    grouped = sorted((r["g"], r["x"], r["x_z"]) for r in standardize(df, ["x"], group="g").collect())
+    assert grouped == [("a", 1.0, -1.0), ("a", 3.0, 1.0), ("b", 5.0, None), ("b", 5.0, None)]
