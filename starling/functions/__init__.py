@@ -2,7 +2,7 @@
 
 from starling.functions.hashing import bucket_count, exact_sample_size, key_hash
 from starling.functions.numeric import bonferroni, round_half_even, student_t_two_sided_p
-from starling.functions.text import TOKEN_PATTERN, WORD_PATTERN, letter_count_structs, tokens, words
+from starling.functions.text import TOKEN_PATTERN, WORD_PATTERN, tokens, with_letter_counts, with_token_occurrences, words
 
 __all__ = [
     "TOKEN_PATTERN",
@@ -11,9 +11,10 @@ __all__ = [
     "bucket_count",
     "exact_sample_size",
     "key_hash",
-    "letter_count_structs",
     "round_half_even",
     "student_t_two_sided_p",
     "tokens",
+    "with_letter_counts",
+    "with_token_occurrences",
     "words",
 ]

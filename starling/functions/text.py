@@ -29,6 +29,17 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
+def explode_values(array: Column, name: str):
+    """``(select_expr, filter)`` that explode ``array`` into column ``name``.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: for
+    ``explode`` the optimizer infers a ``size(array) > 0`` filter that repeats
+    the whole array expression (a regular expression over the text) once more
+    per row.
+    """
+    return F.explode_outer(array).alias(name), F.col(name).isNotNull()
+
+
 def has_tokens(text: Column | str) -> Column:
     """True when ``text`` holds at least one token (null for null text).
 
@@ -43,24 +54,29 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)
 
 
-def letter_count_structs(text: Column | str) -> Column:
-    """Array of 26 ``(letter, n)`` structs counting a-z in the lower-cased text.
+def with_letter_counts(df, text: str, keep: list[str] | None = None):
+    """26 rows per non-null text, one per letter a-z: ``(keep..., letter, n)``
+    with ``n`` the letter's occurrences in the lower-cased text.
 
-    Non-letters are stripped once, so each of the 26 counts works on a string
-    of ASCII letters only.
+    Non-letters are stripped once per text.  The stripped text passes through
+    a one-element ``explode_outer``, which the optimizer cannot inline into
+    the 26 counts (inlining would strip the text 52 times per row).
     """
-    only_letters = F.regexp_replace(F.lower(_col(text)), "[^a-z]", "")
-    return F.array(
+    keep = keep or []
+    stripped = F.regexp_replace(F.lower(F.col(text)), "[^a-z]", "")
+    once = df.where(F.col(text).isNotNull()).select(*keep, F.explode_outer(F.array(stripped)).alias("_letters"))
+    counts = F.array(
         *[
             F.struct(
                 F.lit(c).alias("letter"),
-                (F.length(only_letters) - F.length(F.replace(only_letters, F.lit(c), F.lit("")))).cast(
+                (F.length("_letters") - F.length(F.replace(F.col("_letters"), F.lit(c), F.lit("")))).cast(
                     "bigint"
                 ).alias("n"),
             )
             for c in LETTERS
         ]
     )
+    return once.select(*keep, F.inline_outer(counts))
 
 
 def _col(c: Column | str) -> Column:

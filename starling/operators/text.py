@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.numeric import round_half_even
-from starling.functions.text import LETTERS, letter_count_structs, tokens, words
+from starling.functions.text import LETTERS, explode_values, tokens, with_letter_counts, words
 
 ID_COLUMNS = ["reviewerID", "asin", "unixReviewTime"]
 
@@ -27,12 +27,8 @@ def tokenize_reviews(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
 
 def token_count(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
     """Total occurrences of each token over all texts: ``(token, n)``."""
-    return (
-        reviews.where(F.col(text).isNotNull())
-        .select(F.explode(tokens(text)).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("n"))
-    )
+    token, found = explode_values(tokens(text), "token")
+    return reviews.where(F.col(text).isNotNull()).select(token).where(found).groupBy("token").agg(F.count("*").alias("n"))
 
 
 def rank_top(counts: DataFrame, item: str, count: str, k: int) -> DataFrame:
@@ -58,73 +54,51 @@ def top_vocabulary(reviews: DataFrame, k: int = 1000, text: str = "reviewText",
 
 def word_count(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
     """Occurrences of each lower-cased, white-space separated word."""
-    return (
-        reviews.where(F.col(text).isNotNull())
-        .select(F.explode(words(text)).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-    )
+    word, found = explode_values(words(text), "word")
+    return reviews.where(F.col(text).isNotNull()).select(word).where(found).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def letter_counts(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
     """26 rows per text, one per letter a-z, with its count (zeros included)."""
-    return reviews.where(F.col(text).isNotNull()).select(
-        *ID_COLUMNS, F.inline(letter_count_structs(text))
+    return with_letter_counts(reviews, text, keep=ID_COLUMNS)
+
+
+def letter_sums(letter_rows: DataFrame) -> DataFrame:
+    """Per letter: ``s``, ``ss``, ``n_docs`` and population deviation ``sd``
+    of the per-document counts; 26 groups, combined inside tasks."""
+    return letter_rows.groupBy("letter").agg(
+        F.sum("n").alias("s"),
+        F.sum(F.col("n") * F.col("n")).alias("ss"),
+        F.count("*").alias("n_docs"),
+        F.stddev_pop("n").alias("sd"),
     )
 
 
 def letter_stats(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
     """Per letter: sum, sum of squares, documents, mean and population std.
 
-    One global aggregate computes all 26 letters at once, so the plan has no
-    shuffle of per-letter rows and always returns 26 rows, even for no input.
+    Always 26 rows: letters without documents report zeros and null
+    statistics.
     """
-    only_letters = F.regexp_replace(F.lower(F.col(text)), "[^a-z]", "")
-    per_doc = reviews.where(F.col(text).isNotNull()).select(
-        *[
-            (F.length(only_letters) - F.length(F.replace(only_letters, F.lit(c), F.lit("")))).cast("bigint").alias(c)
-            for c in LETTERS
-        ]
-    )
-    aggs = [F.count("*").alias("n_docs")]
-    for c in LETTERS:
-        aggs += [
-            F.sum(c).alias(f"s_{c}"),
-            F.sum(F.col(c) * F.col(c)).alias(f"ss_{c}"),
-            F.stddev_pop(c).alias(f"sd_{c}"),
-        ]
-    wide = per_doc.agg(*aggs)
-    stacked = wide.select(
-        "n_docs",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("letter"),
-                        F.coalesce(F.col(f"s_{c}"), F.lit(0)).cast("bigint").alias("s"),
-                        F.coalesce(F.col(f"ss_{c}"), F.lit(0)).cast("bigint").alias("ss"),
-                        F.col(f"sd_{c}").alias("sd"),
-                    )
-                    for c in LETTERS
-                ]
-            )
-        ),
-    )
-    return finish_letter_stats(stacked)
+    return finish_letter_stats(letter_sums(with_letter_counts(reviews, text)))
 
 
 def finish_letter_stats(sums: DataFrame) -> DataFrame:
-    """From ``(letter, s, ss, n_docs, sd)`` to the reported statistics.
+    """From ``(letter, s, ss, n_docs, sd)`` to the reported statistics, one
+    row for each of the 26 letters.
 
     The mean is ``rint(100 s / n) / 100`` on exact integer sums, so a mean that
     sits exactly on a rounding half rounds to even.
     """
-    n = F.col("n_docs")
+    spark = sums.sparkSession
+    letters = spark.createDataFrame([(c,) for c in LETTERS], "letter string")
+    full = letters.join(F.broadcast(sums), "letter", "left")
+    n = F.coalesce(F.col("n_docs"), F.lit(0))
     mean = F.when(n > 0, round_half_even(F.col("s").cast("double") / n.cast("double")))
-    return sums.select(
+    return full.select(
         "letter",
-        F.col("s").cast("bigint").alias("s"),
-        F.col("ss").cast("bigint").alias("ss"),
+        F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("s"),
+        F.coalesce(F.col("ss"), F.lit(0)).cast("bigint").alias("ss"),
         n.cast("bigint").alias("n_docs"),
         mean.alias("mean"),
         F.when(n > 0, round_half_even(F.col("sd"))).alias("std"),
@@ -161,7 +135,8 @@ def approx_top_vocabulary(
         yield pd.DataFrame({"token": summary.index.astype(str), "estimate": summary.to_numpy(dtype="float64")})
 
     rated = reviews.where(F.col(text).isNotNull() & F.col(rating).isNotNull())
-    exploded = rated.select(F.explode(tokens(text)).alias("token"))
+    token, found = explode_values(tokens(text), "token")
+    exploded = rated.select(token).where(found)
     summaries = exploded.mapInPandas(summarise, "token string, estimate double")
     merged = summaries.groupBy("token").agg(F.sum("estimate").alias("estimate"))
     return merged.orderBy(F.col("estimate").desc(), F.col("token").asc()).limit(k)

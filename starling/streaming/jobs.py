@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starling.functions.text import letter_count_structs, tokens, words
+from starling.functions.text import explode_values, tokens, with_letter_counts, words
 from starling.operators import association as A
 from starling.operators import ratings as R
 from starling.operators.sampling import mean_std, sample_keys_hash
-from starling.operators.text import finish_letter_stats, rank_top
+from starling.operators.text import finish_letter_stats, letter_sums, rank_top
 from starling.sources.tables import REVIEW_FIELDS
 from starling.streaming.snapshots import read_latest, write_snapshot
 
@@ -125,28 +125,14 @@ def start_dedup_load(stream: DataFrame, key: str, out_path: str, checkpoint: str
 
 def start_word_count(stream: DataFrame, out_root: str, checkpoint: str, text="reviewText", trigger=None):
     """Word counts kept current; state is one count per distinct word."""
-    counts = (
-        stream.where(F.col(text).isNotNull())
-        .select(F.explode(words(text)).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-    )
+    word, found = explode_values(words(text), "word")
+    counts = stream.where(F.col(text).isNotNull()).select(word).where(found).groupBy("word").agg(F.count("*").alias("n"))
     return _start(counts, checkpoint, "complete", _publish(out_root), trigger)
 
 
 def start_letter_stats(stream: DataFrame, out_root: str, checkpoint: str, text="reviewText", trigger=None):
     """Per-letter statistics kept current; state is 26 rows."""
-    per_letter = (
-        stream.where(F.col(text).isNotNull())
-        .select(F.inline(letter_count_structs(text)))
-        .groupBy("letter")
-        .agg(
-            F.sum("n").alias("s"),
-            F.sum(F.col("n") * F.col("n")).alias("ss"),
-            F.count("*").alias("n_docs"),
-            F.stddev_pop("n").alias("sd"),
-        )
-    )
+    per_letter = letter_sums(with_letter_counts(stream, text))
     return _start(per_letter, checkpoint, "complete", _publish(out_root, finish_letter_stats), trigger)
 
 
@@ -155,12 +141,9 @@ def start_top_vocabulary(
 ):
     """The ``k`` most frequent tokens of rated reviews, re-ranked after every
     batch from the running per-token counts."""
-    counts = (
-        stream.where(F.col(text).isNotNull() & F.col(rating).isNotNull())
-        .select(F.explode(tokens(text)).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("n"))
-    )
+    token, found = explode_values(tokens(text), "token")
+    rated = stream.where(F.col(text).isNotNull() & F.col(rating).isNotNull())
+    counts = rated.select(token).where(found).groupBy("token").agg(F.count("*").alias("n"))
     return _start(counts, checkpoint, "complete", _publish(out_root, lambda df: rank_top(df, "token", "n", k)), trigger)
 
 
