@@ -287,6 +287,21 @@ def test_prediction_lies_within_neighbour_ratings(spark):
     assert rows[0]["prediction"] == round((33 * 2 + 50 * 5 + 7 * 4) / 90, 2)
 
 
+def test_salted_predictions_equal_plain_predictions(spark):
+    ratings = spark.createDataFrame(
+        [(f"u{k}", f"n{j}", float(1 + (k + j) % 5)) for k in range(120) for j in range(4)],
+        "reviewerID string, asin string, overall double",
+    )
+    nb = spark.createDataFrame(
+        [(f"t{i}", 1 + j, f"n{j}", 0.1 * (1 + j), 10 * (1 + j)) for i in range(30) for j in range(4)],
+        "asin string, rank int, neighbor string, sim double, sim_h bigint",
+    )
+    plain = S.predict_ratings(ratings, nb, 2)
+    salted = S.predict_ratings(ratings, nb, 2, salted=True, salt_chunk=16)
+    assert plain.count() == 30 * 120
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
 def test_prediction_half_rounds_to_even(spark):
     # 0.5 * 3 + 0.5 * 4 over 1.0 is 3.5 exactly; 3.125 needs the exact quotient.
     ratings = spark.createDataFrame(
