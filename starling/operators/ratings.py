@@ -87,18 +87,32 @@ def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5, m
     raise RuntimeError(f"support filters did not converge in {max_rounds} rounds")
 
 
-def select_targets(ratings: DataFrame, targets: DataFrame, item: str = ITEM) -> DataFrame:
+def target_frame(spark, targets, item: str = ITEM) -> DataFrame:
+    """Requested products as a one-column DataFrame, from a DataFrame or a
+    list of product codes."""
+    if isinstance(targets, DataFrame):
+        return targets.select(F.col(item))
+    return spark.createDataFrame([(t,) for t in targets], f"{item} string")
+
+
+def select_targets(ratings: DataFrame, targets, item: str = ITEM) -> DataFrame:
     """Ratings of the requested products only (exact code match).
 
+    ``targets`` is a DataFrame with an ``asin`` column or a list of codes.
     Unknown or repeated targets change nothing: the semi-join keeps each
     rating at most once.
     """
-    return ratings.join(targets.select(F.col(item)).distinct(), item, "left_semi").select(*ratings.columns)
+    wanted = target_frame(ratings.sparkSession, targets, item).distinct()
+    return ratings.join(wanted, item, "left_semi").select(*ratings.columns)
+
+
+select_target_items = select_targets
 
 
-def present_targets(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def present_targets(ratings: DataFrame, targets) -> DataFrame:
     """Distinct requested products that have at least one filtered rating."""
-    return targets.select(ITEM).distinct().join(ratings.select(ITEM), ITEM, "left_semi")
+    wanted = target_frame(ratings.sparkSession, targets).distinct()
+    return wanted.join(ratings.select(ITEM), ITEM, "left_semi")
 
 
 def item_means(ratings: DataFrame) -> DataFrame:

@@ -112,9 +112,10 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.predict_ratings(filtered, nb, MIN_NEIGHBOURS)
 
 
-def recommend(reviews: DataFrame, targets: DataFrame) -> DataFrame:
+def recommend(reviews: DataFrame, targets) -> DataFrame:
     """Predicted ratings of the target products for reviewers who have not
-    rated them: ``(asin, reviewerID, prediction)``."""
+    rated them: ``(asin, reviewerID, prediction)``.  ``targets`` is a
+    DataFrame with an ``asin`` column or a list of product codes."""
     filtered = R.filtered_ratings(reviews, MIN_USERS, MIN_ITEMS, store=True)
     present = R.present_targets(filtered, targets)
     nb = S.top_neighbors(S.item_similarity(filtered, present, MIN_COMMON), NEIGHBOURS)

@@ -272,6 +272,8 @@ def test_recommend_pipeline_on_grid_with_lower_thresholds(spark, monkeypatch):
     targets = spark.createDataFrame([("A",)], "asin string")
     got = [(r["asin"], r["reviewerID"], r["prediction"]) for r in recommend(grid_reviews(spark), targets).collect()]
     assert got == [("A", "u4", 4.51)]
+    as_list = recommend(grid_reviews(spark), ["A", "A", "missing"]).collect()
+    assert [(r["asin"], r["reviewerID"], r["prediction"]) for r in as_list] == [("A", "u4", 4.51)]
 
 
 def test_prediction_lies_within_neighbour_ratings(spark):
