@@ -23,15 +23,20 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
 
     Among rows with a rating, keep per exact ``(reviewerID, asin)`` the one
     with the greatest ``unixReviewTime``; on equal time the higher rating
-    wins.  Arrival order plays no part.  The aggregate keeps one
-    ``(time, rating)`` pair per key in each task before the shuffle.
+    wins.  Arrival order plays no part.
+
+    One shuffle by ``(reviewerID, asin)``, then two hash aggregates inside
+    each partition: the highest rating per time, then the rating at the
+    latest time (``max_by``; times are unique per key after the first step).
+    A pair is never a hot key, and repeats are rare, so combining before the
+    shuffle would save little; no sort is needed.
     """
-    latest = (
-        reviews.where(F.col(RATING).isNotNull())
-        .groupBy(USER, ITEM)
-        .agg(F.max(F.struct(F.col(TIME).alias("t"), F.col(RATING).alias("r"))).alias("m"))
+    rated = reviews.where(F.col(RATING).isNotNull()).select(USER, ITEM, TIME, RATING)
+    per_time = rated.repartition(USER, ITEM).groupBy(USER, ITEM, TIME).agg(F.max(RATING).alias("_r"))
+    latest = per_time.groupBy(USER, ITEM).agg(
+        F.max_by("_r", TIME).alias(RATING), F.max(TIME).alias(TIME)
     )
-    return latest.select(USER, ITEM, F.col("m.r").alias(RATING), F.col("m.t").alias(TIME))
+    return latest.select(USER, ITEM, RATING, TIME)
 
 
 def _support_filter(ratings: DataFrame, key: str, minimum: int) -> DataFrame:
