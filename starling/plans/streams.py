@@ -102,7 +102,7 @@ def upsert_latest_ratings_stream(spark: SparkSession, data_dir: str) -> DataFram
     """A table of latest ratings, merged batch by batch."""
     root = work_path(spark, "stream-latest-ratings")
     _run(J.start_upsert_latest(_reviews(spark, data_dir), f"{root}/out", f"{root}/checkpoint"))
-    return read_latest(spark, f"{root}/out", J.LATEST_SCHEMA)
+    return J.read_latest_ratings(spark, f"{root}/out")
 
 
 def stream_recommend_target_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from starling.operators import ratings as R
 from starling.operators.sampling import mean_std, sample_keys_hash
 from starling.operators.text import finish_letter_stats, letter_sums, rank_top
 from starling.sources.tables import REVIEW_FIELDS
-from starling.streaming.snapshots import read_latest, write_snapshot
+from starling.streaming.snapshots import complete_batches, latest_batch, read_latest, snapshot_path, write_snapshot
 
 MEAN_STD_SCHEMA = "n bigint, mean double, std double"
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -174,22 +174,45 @@ def _merge_latest(previous: DataFrame, batch: DataFrame) -> DataFrame:
     return R.latest_ratings(previous.unionByName(fresh))
 
 
-def start_upsert_latest(stream: DataFrame, out_root: str, checkpoint: str, trigger=None, on_update=None):
+def read_latest_ratings(spark, root: str, upto: int | None = None) -> DataFrame:
+    """The merged latest-ratings table kept by :func:`start_upsert_latest`:
+    the newest compacted base plus every later batch delta, reduced to the
+    latest rating per ``(reviewerID, asin)``."""
+    base_id = latest_batch(spark, f"{root}/base", None if upto is None else upto + 1)
+    base = read_latest(spark, f"{root}/base", LATEST_SCHEMA, None if upto is None else upto + 1)
+    deltas = [
+        snapshot_path(f"{root}/deltas", b)
+        for b in complete_batches(spark, f"{root}/deltas")
+        if (base_id is None or b > base_id) and (upto is None or b <= upto)
+    ]
+    if deltas:
+        base = base.unionByName(spark.read.schema(LATEST_SCHEMA).parquet(*deltas))
+    return R.latest_ratings(base)
+
+
+def start_upsert_latest(
+    stream: DataFrame, out_root: str, checkpoint: str, trigger=None, on_update=None, compact_every: int = 10
+):
     """Merge each batch into a table of latest ratings keyed by
     ``(reviewerID, asin)``: a row replaces the stored one only when newer, or
     as new with a higher rating.  Merging is idempotent, so late rows,
     repeats and replayed batches change nothing.
 
-    ``on_update(latest, batch_id)``, if given, runs after each merge with the
+    Merge-on-read: each batch writes only its own latest rows (a delta keyed
+    by batch id), so a batch costs in proportion to its size, not the
+    table's; every ``compact_every`` batches the deltas are folded into a new
+    base.  :func:`read_latest_ratings` reads the merged table.
+    ``on_update(latest, batch_id)``, if given, runs after each batch with the
     merged table (used to republish predictions).
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest(spark, out_root, LATEST_SCHEMA, before=batch_id)
-        write_snapshot(_merge_latest(previous, batch), out_root, batch_id)
+        write_snapshot(R.latest_ratings(batch), f"{out_root}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            write_snapshot(read_latest_ratings(spark, out_root, upto=batch_id), f"{out_root}/base", batch_id)
         if on_update is not None:
-            on_update(read_latest(spark, out_root, LATEST_SCHEMA), batch_id)
+            on_update(read_latest_ratings(spark, out_root, upto=batch_id), batch_id)
 
     rated = stream.where(F.col(R.RATING).isNotNull()).select(R.USER, R.ITEM, R.RATING, R.TIME)
     return _start(rated, checkpoint, "append", merge, trigger)
