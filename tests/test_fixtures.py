@@ -500,3 +500,76 @@ def test_standardize_whole_table_and_groups(spark):
     assert whole[("a", 1.0)] == pytest.approx((1.0 - 3.5) / math.sqrt(2.75))
     grouped = sorted((r["g"], r["x"], r["x_z"]) for r in standardize(df, ["x"], group="g").collect())
     assert grouped == [("a", 1.0, -1.0), ("a", 3.0, 1.0), ("b", 5.0, None), ("b", 5.0, None)]
+
+
+def _holdout_brute_force(rows, min_users, min_items, k=50):
+    """Held-out error of the item-item rules, in plain Python."""
+    by_user = {}
+    for u, i, r, t in rows:
+        by_user.setdefault(u, []).append((t, i, r))
+    held, train = {}, {}
+    for u, items in by_user.items():
+        items.sort()
+        if len(items) >= 2:
+            t, i, r = items[-1]
+            held[(u, i)] = r
+            items = items[:-1]
+        for t, i, r in items:
+            train[(u, i)] = r
+    per_item = {}
+    for (u, i) in train:
+        per_item[i] = per_item.get(i, 0) + 1
+    train = {k_: v for k_, v in train.items() if per_item[k_[1]] >= min_users}
+    per_user = {}
+    for (u, i) in train:
+        per_user[u] = per_user.get(u, 0) + 1
+    train = {k_: v for k_, v in train.items() if per_user[k_[0]] >= min_items}
+    raters = {}
+    for (u, i), r in train.items():
+        raters.setdefault(i, {})[u] = r
+    means = {i: sum(v.values()) / len(v) for i, v in raters.items()}
+    neighbours = {}
+    for t in {i for (_, i) in held}:
+        if t not in raters:
+            continue
+        sims = []
+        for j in raters:
+            common = set(raters[t]) & set(raters[j])
+            if j == t or len(common) < 2:
+                continue
+            a = [raters[t][u] - means[t] for u in common]
+            b = [raters[j][u] - means[j] for u in common]
+            den = math.sqrt(sum(x * x for x in a)) * math.sqrt(sum(y * y for y in b))
+            if den == 0:
+                continue
+            sim_h = float(np.rint(sum(x * y for x, y in zip(a, b)) / den * 100))
+            if sim_h > 0:
+                sims.append((-sim_h, j))
+        neighbours[t] = [(j, -s) for s, j in sorted(sims)[:k]]
+    errors = []
+    for (u, t), r in held.items():
+        used = [(sim_h, raters[j][u]) for j, sim_h in neighbours.get(t, []) if u in raters[j]]
+        if len(used) >= 2:
+            pred = float(np.rint(100.0 * sum(s * x for s, x in used) / sum(s for s, _ in used))) / 100
+            errors.append(pred - r)
+    return len(held), len(errors), errors
+
+
+def test_holdout_error_matches_brute_force(spark, monkeypatch):
+    from starling.plans import recommend as plan
+
+    monkeypatch.setattr(plan, "MIN_USERS", 4)
+    monkeypatch.setattr(plan, "MIN_ITEMS", 3)
+    rng = np.random.default_rng(7)
+    rows = []
+    for u in range(60):
+        for i in rng.choice(20, size=int(rng.integers(2, 12)), replace=False):
+            rows.append((f"u{u:02d}", f"i{int(i):02d}", float(rng.integers(1, 6)), int(rng.integers(0, 50))))
+    df = spark.createDataFrame(
+        [(u, i, r, True, t, "x") for u, i, r, t in rows], REVIEW_DDL
+    )
+    n_held, n_pred, errors = _holdout_brute_force(rows, 4, 3)
+    got = holdout_error(df).collect()[0]
+    assert got["n_heldout"] == n_held and got["n_predicted"] == n_pred and n_pred > 0
+    assert got["mae"] == pytest.approx(sum(abs(e) for e in errors) / n_pred, abs=1e-9)
+    assert got["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / n_pred), abs=1e-9)
