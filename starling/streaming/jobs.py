@@ -1,7 +1,8 @@
 """Streaming jobs: the batch jobs kept current as rows arrive.
 
 Every job reads a stream, keeps its state in Spark's checkpointed state
-store or in per-batch snapshots (:mod:`starling.streaming.snapshots`), and
+store, in per-batch snapshots (:mod:`starling.streaming.snapshots`) or, for
+the latest-ratings table, in per-batch deltas with periodic compaction, and
 can be stopped and restarted from its checkpoint without losing or
 double-counting rows.  ``start_*`` functions start a query and return it;
 the default trigger processes everything available and stops, which suits
