@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import bpe, line_quality, token_counts, token_store
+from starling.llm import benchmark_leaks, bpe, line_quality, near_duplicates, token_counts, token_store, web_archive
 from starling.llm.common import tokenizer_file
 from starling.sources.tables import read_table, spread
 
@@ -44,3 +44,19 @@ def stored_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     files = token_store.write_tokens(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return token_store.read_documents(files)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(spread(read_table(spark, data_dir, "documents")))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, small edits included."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return benchmark_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and list what the archives hold."""
+    return web_archive.read_archive(web_archive.write_archive(read_table(spark, data_dir, "pages")))

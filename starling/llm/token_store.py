@@ -39,14 +39,14 @@ MAGIC = b"TOKENDAC"
 BLOCK = 512
 #: A file is closed at the end of the document that reaches this many tokens.
 FILE_TOKENS = 8_000_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 900_000
 
 MANIFEST = "part int, file int, path string, n_docs long, n_tokens long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a ``tokenizers`` file in which no token
-    crosses white space, so that a word that comes again need not be encoded again."""
+    """Token ids of whole texts by a lower-casing ``tokenizers`` file in which no
+    token crosses white space, so that a word that comes again need not be encoded again."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -58,7 +58,9 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
-        return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
+        raw = (text or "").encode()
+        # The file lower-cases all but special tokens, so fewer different words are left.
+        return b"".join(map(self.words.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 @lru_cache(maxsize=2)
