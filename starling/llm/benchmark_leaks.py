@@ -9,6 +9,7 @@ bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -73,16 +74,17 @@ class PieceIndex:
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self.items), b))
             self.items.append((item, text, k, pattern_masks(text)))
-        self.automaton = ahocorasick.Automaton()
+        self.automaton = ahocorasick.Automaton() if pieces else None
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
+        if pieces:
+            self.automaton.make_automaton()
 
     def search(self, text: str) -> dict[int, int]:
         """Edits of each item that ``text`` holds, at the first place that has it."""
         found: dict[int, int] = {}
         tried = set()
-        for last, places in self.automaton.iter(text):
+        for last, places in self.automaton.iter(text) if self.automaton else ():
             for n, end in places:
                 item, pattern, k, masks = self.items[n]
                 start = last + 1 - end
@@ -96,6 +98,21 @@ class PieceIndex:
         return found
 
 
+def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
+    """The items that can be searched for, in blocks that a task can hold.
+
+    Items of under 40 characters or without an id are left out, and repeated ones come once.
+    """
+    block: dict[tuple[int, str], None] = {}
+    for item, text in items.select(F.col(item_col).cast("long"), text_col).toLocalIterator():
+        if item is not None and len(text := normal(text)) >= SHORTEST_ITEM:
+            block[item, text] = None
+        if len(block) == ITEMS_AT_ONCE:
+            yield list(block)
+            block = {}
+    yield list(block)
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -110,7 +127,7 @@ def find_leaks(
     Case and white space do not count.  Items under 40 characters, null ones
     included, are never found; null and empty documents hold none.  Repeated
     documents are reported each time, repeated items once.  A benchmark of any
-    size is searched in blocks, each small enough for every task to hold.
+    size is searched for in blocks, with one pass over the documents for each.
     """
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {item_col} long, edits int"
     names = [id_col, item_col, "edits"]
@@ -133,14 +150,26 @@ def find_leaks(
 
         return docs.select(id_col, text_col).mapInArrow(find, schema)
 
-    result, block = None, {}
-    wanted = items.select(F.col(item_col).cast("long"), item_text_col).where(F.col(item_col).isNotNull())
-    for item, text in wanted.toLocalIterator():
-        if len(text := normal(text)) >= SHORTEST_ITEM:
-            block[item, text] = None
-        if len(block) == ITEMS_AT_ONCE:
-            result = search(list(block)) if result is None else result.union(search(list(block)))
-            block = {}
-    if block or result is None:
-        result = search(list(block)) if result is None else result.union(search(list(block)))
-    return result
+    return reduce(DataFrame.union, [search(block) for block in item_blocks(items, item_col, item_text_col)])
+
+
+def without_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    max_edits: float = MAX_EDITS,
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no item, by the rules of ``find_leaks``."""
+    for block in item_blocks(items, item_col, item_text_col):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = PieceIndex(shared.value, max_edits)
+            for batch in batches:
+                clean = [not index.search(normal(t)) for t in batch.column(text_col).to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -219,7 +220,7 @@ def encode(text: Column, path: str) -> Column:
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = codec(path)
         for batch in texts:
-            yield pd.Series([list(bpe.encode(t or "")) for t in batch], dtype=object)
+            yield pd.Series([np.array(bpe.encode(t or ""), np.int32) for t in batch], dtype=object)
 
     return ids(text)
 

@@ -191,3 +191,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = components(links)
     ids = docs.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     return ids.join(classes, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
+
+
+def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the least id of their class, one row for each.
+
+    Rows without an id belong to no class and all stay.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col)
+    first = classes.where(F.col(id_col) == F.col("class_id")).select(id_col)
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.union(docs.where(F.col(id_col).isNull()))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import benchmark_leaks, bpe, line_quality, near_duplicates, token_counts, token_store, web_archive
+from starling.llm import (
+    benchmark_leaks,
+    bpe,
+    language_model,
+    line_quality,
+    near_duplicates,
+    surrogates,
+    token_counts,
+    token_store,
+    url_rules,
+    web_archive,
+)
 from starling.llm.common import tokenizer_file
 from starling.sources.tables import read_table, spread
 
@@ -13,6 +24,18 @@ from starling.sources.tables import read_table, spread
 CONTEXT_TOKENS = 2048
 #: Ends a document in the token files.
 END_OF_DOCUMENT = 2
+#: Sites that are decided by hand; the longest rule wins.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+#: Words in host names of sites that no corpus wants.
+UNWANTED_HOSTS = ["casino", "bets", "pills", "ads"]
+#: Makes surrogates reproducible here; real runs pass their own secret.
+SURROGATE_KEY = "not-a-secret"
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +83,22 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, and list what the archives hold."""
     return web_archive.read_archive(web_archive.write_archive(read_table(spark, data_dir, "pages")))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY).select(
+        "doc_id", "text", F.size("entities").cast("long").alias("n_replaced")
+    )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model of nine tenths of them."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return language_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep, by their URLs alone."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, UNWANTED_HOSTS)
