@@ -125,7 +125,7 @@ def build_filter(docs: DataFrame, text_col: str, n_tokens: int) -> LogFrequencyF
     # All rows of a segment are in one partition, so the sum needs no other shuffle.
     summed = counted.repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
     words = np.zeros(size * SEGMENTS, np.uint64)
-    for row in summed.mapInArrow(store, "segment int, words binary").toLocalIterator():
+    for row in summed.mapInArrow(store, "segment int, words binary").collect():
         words[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.words, np.uint64)
     return LogFrequencyFilter(words)
 
