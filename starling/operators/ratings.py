@@ -25,18 +25,18 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     with the greatest ``unixReviewTime``; on equal time the higher rating
     wins.  Arrival order plays no part.
 
-    One shuffle by ``(reviewerID, asin)``, then two hash aggregates inside
-    each partition: the highest rating per time, then the rating at the
-    latest time (``max_by``; times are unique per key after the first step).
-    A pair is never a hot key, and repeats are rare, so combining before the
-    shuffle would save little; no sort is needed.
+    Rows are combined before the one shuffle: prolific reviewers rate the
+    busiest products again and again, so a pair can have many rows.
     """
-    rated = reviews.where(F.col(RATING).isNotNull()).select(USER, ITEM, TIME, RATING)
-    per_time = rated.repartition(USER, ITEM).groupBy(USER, ITEM, TIME).agg(F.max(RATING).alias("_r"))
-    latest = per_time.groupBy(USER, ITEM).agg(
-        F.max_by("_r", TIME).alias(RATING), F.max(TIME).alias(TIME)
-    )
-    return latest.select(USER, ITEM, RATING, TIME)
+    rated = reviews.where(F.col(RATING).isNotNull())
+    newest = rated.groupBy(USER, ITEM).agg(F.max(F.struct(TIME, RATING)).alias("newest"))
+    return newest.select(USER, ITEM, f"newest.{RATING}", f"newest.{TIME}")
+
+
+def stored_latest_ratings(reviews: DataFrame) -> DataFrame:
+    """The latest ratings as a table in the shared folder, for jobs that read
+    them more than once."""
+    return materialize(latest_ratings(reviews), "latest-ratings")
 
 
 def _support_filter(ratings: DataFrame, key: str, minimum: int) -> DataFrame:
@@ -64,32 +64,32 @@ def filtered_ratings(
     folder: the recommender reads it in five places, and each recomputation
     would shuffle every review again.
     """
-    latest = latest_ratings(reviews).select(USER, ITEM, RATING)
+    latest = stored_latest_ratings(reviews).select(USER, ITEM, RATING)
     filtered = filter_user_support(filter_item_support(latest, min_users), min_items)
     if store:
         filtered = materialize(filtered, "filtered-ratings")
     return filtered
 
 
-def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5, max_rounds: int = 100) -> DataFrame:
+def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5) -> DataFrame:
     """The largest subset where every product has ``min_users`` ratings and
     every reviewer ``min_items``: alternate both filters until a round
     removes nothing.
 
+    Every round but the last removes ratings, so the rounds come to an end.
     Each round's result is written to a table in the shared folder, so the
     plan does not grow with the number of rounds and a lost executor only
     recomputes the current round.
     """
     current = materialize(ratings, "kcore-round")
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(filter_user_support(filter_item_support(current, min_users), min_items), "kcore-round")
         new_size = nxt.count()
         current = nxt
         if new_size == size:
             return current
         size = new_size
-    raise RuntimeError(f"support filters did not converge in {max_rounds} rounds")
 
 
 def target_frame(spark, targets, item: str = ITEM) -> DataFrame:

@@ -60,11 +60,16 @@ def standardize(df: DataFrame, cols: list[str], group: str | list[str] | None =
     return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])
 
 
+def _unexplained(r2: Column) -> Column:
+    """``1 - R^2``, or 0 where rounding alone keeps it from that."""
+    return F.when(1 - r2 > ZERO_TOLERANCE, 1 - r2).otherwise(F.lit(0.0))
+
+
 def simple_fit_columns(n: Column, r_xy: Column) -> tuple[Column, Column, Column]:
     """``(df, beta, se)`` of the z-scored simple regression."""
     dof = n - 2
     beta = F.when(dof >= 1, r_xy)
-    se = F.when(beta.isNotNull(), F.sqrt(F.greatest(1 - r_xy * r_xy, F.lit(0.0)) / dof))
+    se = F.when(beta.isNotNull(), F.sqrt(_unexplained(r_xy * r_xy) / dof))
     return dof, beta, se
 
 
@@ -77,7 +82,7 @@ def controlled_fit_columns(n: Column, r_xy: Column, r_xv: Column, r_yv: Column)
     beta_v = (r_yv - r_xv * r_xy) / denom
     r2 = beta_x * r_xy + beta_v * r_yv
     beta = F.when(ok, beta_x)
-    se = F.when(ok, F.sqrt(F.greatest(1 - r2, F.lit(0.0)) / (dof * denom)))
+    se = F.when(ok, F.sqrt(_unexplained(r2) / (dof * denom)))
     return dof, beta, se
 
 

@@ -94,7 +94,7 @@ def finish_letter_stats(sums: DataFrame) -> DataFrame:
     letters = spark.createDataFrame([(c,) for c in LETTERS], "letter string")
     full = letters.join(F.broadcast(sums), "letter", "left")
     n = F.coalesce(F.col("n_docs"), F.lit(0))
-    mean = F.when(n > 0, round_half_even(F.col("s").cast("double") / n.cast("double")))
+    mean = F.when(n > 0, F.rint(F.lit(100.0) * F.col("s") / n) / F.lit(100.0))
     return full.select(
         "letter",
         F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("s"),
@@ -129,9 +129,9 @@ def approx_top_vocabulary(
             counts = batch["token"].value_counts().astype("float64")
             summary = summary.add(counts, fill_value=0.0)
             if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
+                # Tokens at or below the cut stay, at 0, while there is room.
+                largest = summary.nlargest(capacity + 1)
+                summary = (largest.iloc[:-1] - largest.iloc[-1]).clip(lower=0.0)
         yield pd.DataFrame({"token": summary.index.astype(str), "estimate": summary.to_numpy(dtype="float64")})
 
     rated = reviews.where(F.col(text).isNotNull() & F.col(rating).isNotNull())

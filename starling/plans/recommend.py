@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from starling.operators import ratings as R
 from starling.operators import similarity as S
 from starling.session import materialize, work_path, write_table
-from starling.sources.tables import read_reviews, read_targets
+from starling.sources.tables import read_ratings, read_targets
 
 MIN_USERS, MIN_ITEMS, NEIGHBOURS, MIN_COMMON, MIN_NEIGHBOURS = 25, 5, 50, 2, 2
 
 
 def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.filtered_ratings(read_reviews(spark, data_dir), MIN_USERS, MIN_ITEMS, store=True)
+    return R.filtered_ratings(read_ratings(spark, data_dir), MIN_USERS, MIN_ITEMS, store=True)
 
 
 def _targets(spark: SparkSession, data_dir: str, filtered: DataFrame) -> DataFrame:
@@ -30,12 +30,12 @@ def _targets(spark: SparkSession, data_dir: str, filtered: DataFrame) -> DataFra
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's most recent rating of each product."""
-    return R.latest_ratings(read_reviews(spark, data_dir))
+    return R.latest_ratings(read_ratings(spark, data_dir))
 
 
 def filter_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ratings of products with at least 25 reviewers."""
-    latest = R.latest_ratings(read_reviews(spark, data_dir)).select(R.USER, R.ITEM, R.RATING)
+    latest = R.stored_latest_ratings(read_ratings(spark, data_dir)).select(R.USER, R.ITEM, R.RATING)
     return R.filter_item_support(latest, MIN_USERS)
 
 
@@ -46,7 +46,7 @@ def filter_user_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcore_rating_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both support filters repeated until neither removes anything."""
-    latest = R.latest_ratings(read_reviews(spark, data_dir)).select(R.USER, R.ITEM, R.RATING)
+    latest = R.stored_latest_ratings(read_ratings(spark, data_dir)).select(R.USER, R.ITEM, R.RATING)
     return R.kcore_ratings(latest, MIN_USERS, MIN_ITEMS)
 
 
@@ -68,7 +68,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utility_matrix_coo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ratings as sparse coordinates with dense integer indices."""
-    latest = R.latest_ratings(read_reviews(spark, data_dir))
+    latest = R.stored_latest_ratings(read_ratings(spark, data_dir))
     return R.utility_matrix_coo(latest)
 
 
@@ -124,13 +124,13 @@ def recommend(reviews: DataFrame, targets) -> DataFrame:
 
 def recommend_target_items(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Predictions for the requested products, written to a table."""
-    preds = recommend(read_reviews(spark, data_dir), read_targets(spark, data_dir))
+    preds = recommend(read_ratings(spark, data_dir), read_targets(spark, data_dir))
     return write_table(preds, out_path or work_path(spark, "predictions"))
 
 
 def predictions_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final predictions nested into one list per requested product."""
-    preds = recommend(read_reviews(spark, data_dir), read_targets(spark, data_dir))
+    preds = recommend(read_ratings(spark, data_dir), read_targets(spark, data_dir))
     return S.predictions_by_item(preds)
 
 
@@ -172,7 +172,7 @@ def holdout_error(reviews: DataFrame) -> DataFrame:
     ratings, predicted ones, coverage, mean absolute error and root mean
     squared error over the predicted ones.
     """
-    latest = R.latest_ratings(reviews)
+    latest = R.stored_latest_ratings(reviews)
     last = (
         latest.groupBy(R.USER)
         .agg(F.count("*").alias("n"), F.max(F.struct(F.col(R.TIME), F.col(R.ITEM))).alias("m"))
@@ -182,8 +182,8 @@ def holdout_error(reviews: DataFrame) -> DataFrame:
     held = latest.join(last, [R.USER, R.ITEM], "left_semi").select(R.USER, R.ITEM, R.RATING)
     train = latest.select(R.USER, R.ITEM, R.RATING).join(last, [R.USER, R.ITEM], "left_anti")
     filtered = materialize(R.filter_user_support(R.filter_item_support(train, MIN_USERS), MIN_ITEMS), "holdout-train")
-    targets = held.select(R.ITEM).distinct()
-    nb = S.top_neighbors(S.item_similarity(filtered, targets, MIN_COMMON), NEIGHBOURS)
+    # Nearly every product is withheld by someone, and the all-pairs join splits prolific reviewers.
+    nb = S.top_neighbors(S.item_similarity_all_pairs(filtered, MIN_COMMON), NEIGHBOURS)
     candidates = held.select(R.USER, R.ITEM).join(nb.select(R.ITEM, "neighbor", "sim_h"), R.ITEM)
     rated = filtered.select(R.USER, F.col(R.ITEM).alias("neighbor"), F.col(R.RATING).alias("r"))
     sums = (
@@ -206,13 +206,13 @@ def holdout_error(reviews: DataFrame) -> DataFrame:
 
 def recommend_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the recommender on the review table."""
-    return holdout_error(read_reviews(spark, data_dir))
+    return holdout_error(read_ratings(spark, data_dir))
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct reviewers per product (HyperLogLog++, 1% rsd)."""
-    rated = read_reviews(spark, data_dir).where(F.col(R.RATING).isNotNull())
-    return rated.groupBy(R.ITEM).agg(F.approx_count_distinct(R.USER, 0.01).cast("double").alias("estimate"))
+    """Approximate distinct reviewers per product (HyperLogLog sketches, which stay small for products with few)."""
+    rated = read_ratings(spark, data_dir).where(F.col(R.RATING).isNotNull())
+    return rated.groupBy(R.ITEM).agg(F.hll_sketch_estimate(F.hll_sketch_agg(R.USER, 14)).cast("double").alias("estimate"))
 
 
 # DuckDB statements stating what the recommender jobs return, over the tables

@@ -8,8 +8,6 @@ as many files (the reader then spreads them over tasks).
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,14 +15,23 @@ from pyspark.sql import types as T
 from starling.session import work_path, write_table
 from starling.sources.tables import REVIEW_FIELDS, REVIEW_SCHEMA
 
-log = logging.getLogger(__name__)
+def _records(line: str, mode: str):
+    """The objects of a line: exactly one, not null, if the line is one complete JSON object."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(REVIEW_SCHEMA), {"mode": mode})
+
 
-CORRUPT_COLUMN = "_corrupt_record"
+def _is_one(records):
+    return F.coalesce((F.size(records) == 1) & F.get(records, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
-    """Lazily read JSON-lines reviews; a malformed line fails the job."""
-    return spark.read.schema(REVIEW_SCHEMA).option("mode", "FAILFAST").json(path).select(*REVIEW_FIELDS)
+    """Lazily read JSON-lines reviews; a malformed line fails the job.
+
+    So do blank lines, arrays, text after the object, and fields of another type.
+    """
+    records = _records("value", "FAILFAST")
+    checked = F.when(_is_one(records), records).otherwise(F.raise_error(F.concat(F.lit("not one JSON object: "), "value")))
+    return spark.read.text(path).select(F.inline(checked)).select(*REVIEW_FIELDS)
 
 
 def load_reviews_json(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
@@ -46,33 +53,24 @@ def load_reviews_json_quarantine(
     """Parse review files, setting malformed lines aside instead of failing.
 
     Parsed lines go to the review table and malformed ones (not one complete
-    JSON object) to a quarantine table holding the raw line.  The counts of
-    both are logged.  Returns one row per input line: ``status`` is ``ok``
-    with the parsed fields, or ``quarantined`` with null fields and ``raw``.
+    JSON object) to a quarantine table holding the raw line; each is written
+    once.  Returns one row per input line: ``status`` is ``ok`` with the parsed
+    fields, or ``quarantined`` with null fields and ``raw``.
+    :func:`load_report` counts both.
     """
-    schema = T.StructType(REVIEW_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
+    parsed = spark.read.text(path).select("value", _records("value", "PERMISSIVE").alias("records"))
+    one = _is_one(F.col("records"))
+    good = parsed.where(one).select(F.inline("records")).select(*REVIEW_FIELDS)
+    good = write_table(good, out_path or work_path(spark, "reviews-ok"))
+    bad = write_table(parsed.where(~one).select(F.col("value").alias("raw")), quarantine_path or work_path(spark, "reviews-quarantine"))
+    return good.select(F.lit("ok").alias("status"), "*", F.lit(None).cast("string").alias("raw")).unionByName(
+        bad.select(F.lit("quarantined").alias("status"), "raw"), allowMissingColumns=True
     )
-    bad = F.col(CORRUPT_COLUMN).isNotNull()
-    lines = parsed.select(
-        F.when(bad, F.lit("quarantined")).otherwise(F.lit("ok")).alias("status"),
-        *[F.when(~bad, F.col(c)).alias(c) for c in REVIEW_FIELDS],
-        F.col(CORRUPT_COLUMN).alias("raw"),
-    )
-    # One parse of the input feeds both tables: the combined table is written
-    # once, then split by status.
-    combined = write_table(lines, out_path or work_path(spark, "reviews-with-status"))
-    good = combined.where(F.col("status") == "ok").select(*REVIEW_FIELDS)
-    quarantined = combined.where(F.col("status") == "quarantined").select("raw")
-    write_table(good, (out_path.rstrip("/") + "-ok") if out_path else work_path(spark, "reviews-ok"))
-    write_table(quarantined, quarantine_path or work_path(spark, "reviews-quarantine"))
-    counts = {r["status"]: r["n"] for r in combined.groupBy("status").agg(F.count("*").alias("n")).collect()}
-    log.info("review lines loaded: %d ok, %d quarantined", counts.get("ok", 0), counts.get("quarantined", 0))
-    return combined
+
+
+def load_report(lines: DataFrame) -> DataFrame:
+    """How many lines of a load with quarantine are in each ``status``."""
+    return lines.groupBy("status").agg(F.count("*").alias("n"))
 
 
 # DuckDB statement stating what loading returns for files written from the

@@ -61,6 +61,11 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "product_reviews").select(*REVIEW_FIELDS))
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fields for jobs that do not work on the texts: as they are scanned."""
+    return read_table(spark, data_dir, "product_reviews").select(*REVIEW_FIELDS)
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_transactions").select("txn_id", "txn_time", "user_id", "amount")
 

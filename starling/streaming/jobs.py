@@ -170,17 +170,17 @@ def start_item_support(stream: DataFrame, out_root: str, checkpoint: str, trigge
     return _start(pairs, checkpoint, "append", merge, trigger)
 
 
-def _merge_latest(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    fresh = batch.select(R.USER, R.ITEM, R.RATING, R.TIME)
-    return R.latest_ratings(previous.unionByName(fresh))
-
-
-def read_latest_ratings(spark, root: str, upto: int | None = None) -> DataFrame:
+def read_latest_ratings(spark, root: str, upto: int | None = None, base_before: int | None = None) -> DataFrame:
     """The merged latest-ratings table kept by :func:`start_upsert_latest`:
     the newest compacted base plus every later batch delta, reduced to the
-    latest rating per ``(reviewerID, asin)``."""
-    base_id = latest_batch(spark, f"{root}/base", None if upto is None else upto + 1)
-    base = read_latest(spark, f"{root}/base", LATEST_SCHEMA, None if upto is None else upto + 1)
+    latest rating per ``(reviewerID, asin)``.
+
+    ``upto`` leaves out later batches, and ``base_before`` the bases of that
+    batch and later ones."""
+    if base_before is None and upto is not None:
+        base_before = upto + 1
+    base_id = latest_batch(spark, f"{root}/base", base_before)
+    base = read_latest(spark, f"{root}/base", LATEST_SCHEMA, base_before)
     deltas = [
         snapshot_path(f"{root}/deltas", b)
         for b in complete_batches(spark, f"{root}/deltas")
@@ -211,7 +211,9 @@ def start_upsert_latest(
         spark = batch.sparkSession
         write_snapshot(R.latest_ratings(batch), f"{out_root}/deltas", batch_id)
         if (batch_id + 1) % compact_every == 0:
-            write_snapshot(read_latest_ratings(spark, out_root, upto=batch_id), f"{out_root}/base", batch_id)
+            # A replayed batch must not read the base that it overwrites.
+            merged = read_latest_ratings(spark, out_root, upto=batch_id, base_before=batch_id)
+            write_snapshot(merged, f"{out_root}/base", batch_id)
         if on_update is not None:
             on_update(read_latest_ratings(spark, out_root, upto=batch_id), batch_id)
 
