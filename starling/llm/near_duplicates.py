@@ -161,33 +161,41 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows without an id give none.
 
     Equal texts are reduced to one first.  In each bucket of a band the least
-    document is compared with all others.  Those that differ from it go on among
-    themselves in a next round, so no member is left out, and a bucket of
-    thousands of copies costs one comparison for each.
+    document leads: it is compared with all others.  Those that differ from it
+    go on among themselves, with twice as many leaders in each round, until
+    every member has led or is near one that has.  So a bucket of thousands of
+    copies costs one comparison for each, and only texts that differ from each
+    other are compared in pairs.
     """
     signed = materialize(sign(docs, id_col, text_col), "signatures")
     groups = signed.groupBy("same").agg(F.min("id").alias("id"))
     texts = signed.join(groups, ["same", "id"], "left_semi").dropDuplicates(["id"])
     members = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(sizes.drop("n"), ["band", "bucket"]), "buckets")
+    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(shared.drop("n"), ["band", "bucket"]), "buckets")
     candidates = members.select("id").distinct()
     sets = materialize(texts.join(candidates, "id", "left_semi").select("id", "elements"), "elements")
 
     links = signed.join(groups.withColumnRenamed("id", "b"), "same").select(F.col("id").alias("a"), "b").where("a > b")
-    while True:
-        leaders = members.groupBy("band", "bucket").agg(F.min("id").alias("leader"))
-        led = members.join(leaders, ["band", "bucket"]).where("id > leader")
-        pairs = led.select("id", "leader").distinct()
-        compared = pairs.join(sets, "id").join(
-            sets.select(F.col("id").alias("leader"), F.col("elements").alias("led_by")), "leader"
+    bucket, wanted = ["band", "bucket"], 1
+    while not members.isEmpty():
+        least = members.groupBy(*bucket).agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+        chance = F.pmod(F.xxhash64("id", *bucket), F.col("n")) < wanted
+        leads = (F.col("id") == F.col("least")) | (chance if wanted > 1 else F.lit(False))
+        members = materialize(members.join(least, bucket).select(*bucket, "id", leads.alias("leads")), "buckets")
+        leaders = members.where("leads").select(*bucket, F.col("id").alias("leader"))
+        led = members.join(leaders, bucket).where("id > leader OR id < leader AND NOT leads")
+        pairs = led.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+        compared = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a").join(
+            sets.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b"
         )
-        near = compared.select("id", "leader", similarity("elements", "led_by").alias("s")).where(F.col("s") >= SIMILARITY)
-        near = materialize(near.select("id", "leader"), "near")
-        links = links.union(near.select(F.col("id").alias("a"), F.col("leader").alias("b")))
-        members = materialize(led.join(near, ["id", "leader"], "left_anti").select("band", "bucket", "id"), "buckets")
-        if members.isEmpty():
-            break
+        near = compared.select("a", "b", similarity("left", "right").alias("s")).where(F.col("s") >= SIMILARITY)
+        near = materialize(near.select("a", "b"), "near")
+        links = links.union(near)
+        both = near.union(near.select("b", "a")).toDF("id", "leader")
+        done = led.join(both, ["id", "leader"], "left_semi").select(*bucket, "id").distinct()
+        rest = members.where("NOT leads").join(done, [*bucket, "id"], "left_anti")
+        members, wanted = materialize(rest.select(*bucket, "id"), "buckets"), 2 * wanted
     classes = components(links)
     ids = docs.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     return ids.join(classes, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
