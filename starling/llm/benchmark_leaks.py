@@ -63,17 +63,33 @@ def pattern_masks(pattern: str) -> dict[str, int]:
     return masks
 
 
+def enclosing(piece: int, pieces: int) -> list[tuple[int, int]]:
+    """Ranges of pieces around one of them, from its smallest to the whole item,
+    as halving the item again and again gives them."""
+    first, last, ranges = 0, pieces, []
+    while last - first > 1:
+        ranges.append((first, last))
+        middle = (first + last) // 2
+        first, last = (first, middle) if piece < middle else (middle, last)
+    return ranges[::-1] or [(0, pieces)]
+
+
 class PieceIndex:
     """All pieces of some items in one Aho-Corasick automaton."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        self.items, pieces = [], {}
+        pieces: dict[str, list] = {}
         for item, text in items:
-            k = int(len(text) * max_edits)
-            cuts = [len(text) * i // (k + 1) for i in range(k + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                pieces.setdefault(text[a:b], []).append((len(self.items), b))
-            self.items.append((item, text, k, pattern_masks(text)))
+            n = int(len(text) * max_edits) + 1
+            cuts = [len(text) * i // n for i in range(n + 1)]
+            parts: dict[tuple[int, int], tuple] = {}
+            for i in range(n):
+                for first, last in enclosing(i, n):
+                    if (first, last) not in parts:
+                        part = text[cuts[first] : cuts[last]]
+                        parts[first, last] = (cuts[first], part, last - first - 1, pattern_masks(part))
+                around = [parts[r] for r in enclosing(i, n)]
+                pieces.setdefault(text[cuts[i] : cuts[i + 1]], []).append((item, cuts[i + 1], around))
         self.automaton = ahocorasick.Automaton() if pieces else None
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
@@ -81,19 +97,24 @@ class PieceIndex:
             self.automaton.make_automaton()
 
     def search(self, text: str) -> dict[int, int]:
-        """Edits of each item that ``text`` holds, at the first place that has it."""
+        """Edits of each item that ``text`` holds, at the first place that has it.
+
+        If ``n`` pieces hold fewer than ``n`` edits, so does one half of them for
+        its own number of pieces.  Hence some untouched piece has few enough edits
+        in every range around it, and chance hits end at the smallest range.
+        """
         found: dict[int, int] = {}
-        tried = set()
         for last, places in self.automaton.iter(text) if self.automaton else ():
-            for n, end in places:
-                item, pattern, k, masks = self.items[n]
-                start = last + 1 - end
-                # Other pieces of the same place lie within k characters of it.
-                if item in found or (n, start) in tried:
+            for item, end, around in places:
+                if item in found:
                     continue
-                tried.add((n, start))
-                edits = distance_within(pattern, text[max(0, start - k) : start + len(pattern) + k], masks)
-                if edits <= k:
+                start = last + 1 - end
+                for offset, part, allowed, masks in around:
+                    at = start + offset
+                    edits = distance_within(part, text[max(0, at - allowed) : at + len(part) + allowed], masks)
+                    if edits > allowed:
+                        break
+                else:
                     found[item] = edits
         return found
 
