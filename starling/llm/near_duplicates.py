@@ -11,6 +11,7 @@ equal to their weighted Jaccard similarity.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ BANDS, ROWS = 24, 6
 COORDINATES = BANDS * ROWS
 #: Darts per text for which an empty coordinate is rare.
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
+#: Texts are signed together until they have so many words.
+WORDS_AT_ONCE = 500_000
 
 #: Odd multipliers that tell the words of a shingle apart: powers of one number.
 PLACES = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
@@ -43,42 +46,58 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def elements(words: list[bytes]) -> np.ndarray:
-    """A hash for each shingle and each time it occurs, sorted.
+def elements(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The text's number and a hash for each shingle and each time it occurs there.
 
-    A text of fewer than five words is one shingle; one without words has none.
+    A text of fewer than five words is one shingle.
     """
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) + np.uint64(1)
-    n = len(words) - SHINGLE_WORDS + 1
-    if n < 1:
-        shingles = (hashes * PLACES[: len(words)]).sum(keepdims=True, dtype=np.uint64)[: len(words)]
-    else:
-        shingles = sum(hashes[k : k + n] * PLACES[k] for k in range(SHINGLE_WORDS))
-    shingles = np.sort(mix(shingles))
-    first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.zeros(0, int)
-    occurrence = np.arange(len(shingles)) - np.repeat(first, np.diff(np.append(first, len(shingles))))
-    return np.sort(mix(shingles + occurrence.astype(np.uint64) * PLACES[0]))
-
-
-def signature(regions: np.ndarray) -> np.ndarray:
-    """The earliest dart of each coordinate: its time above, its name below."""
-    until = DARTS / len(regions)
-    while True:
-        earliest = np.full(COORDINATES, np.iinfo(np.uint64).max)
-        dart, time = regions, np.zeros(len(regions))
+    n_words = np.array([len(words) for words in texts])
+    places = np.maximum(n_words, SHINGLE_WORDS)
+    gaps = np.cumsum(places - n_words) - (places - n_words)
+    hashes = np.zeros(places.sum(), np.uint64)
+    crcs = np.fromiter(map(zlib.crc32, itertools.chain.from_iterable(texts)), np.uint64, n_words.sum())
+    hashes[np.arange(len(crcs)) + np.repeat(gaps, n_words)] = crcs + np.uint64(1)
+    text = np.repeat(np.arange(len(texts)), places)
+    n = len(hashes) - SHINGLE_WORDS + 1
+    within = text[:n] == text[SHINGLE_WORDS - 1 :]
+    shingles = mix(sum(hashes[k : k + n] * PLACES[k] for k in range(SHINGLE_WORDS))[within])
+    text = text[:n][within]
+    shingles = shingles[np.lexsort((shingles, text))]
+    new = np.flatnonzero(np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])]))
+    occurrence = np.arange(len(shingles)) - np.repeat(new, np.diff(np.append(new, len(shingles))))
+    return text, mix(shingles + occurrence.astype(np.uint64) * PLACES[0])
+
+
+def signatures(text: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Per text the earliest dart of each coordinate: its time above, its name below."""
+    until = DARTS / np.bincount(text)
+    none = np.iinfo(np.uint64).max
+    earliest = np.full(len(until) * COORDINATES, none)
+    while len(text):
+        dart, time, owner = regions, np.zeros(len(regions)), text
         while len(dart):
             # The darts of a region come one after another, at exponential intervals.
             dart = mix(dart + PLACES[1])
             time = time - np.log(((dart >> np.uint64(11)).astype(float) + 1) / 2**53)
-            hit = time <= until
-            dart, time = dart[hit], time[hit]
+            hit = time <= until[owner]
+            dart, time, owner = dart[hit], time[hit], owner[hit]
             name = mix(dart ^ PLACES[2])
             # Times under 2**20 in steps of 2**-20; equal steps are told apart by name.
             key = ((time * 2**20).astype(np.uint64) << np.uint64(24)) | (name >> np.uint64(40))
-            np.minimum.at(earliest, (name % np.uint64(COORDINATES)).astype(np.int64), key)
-        if earliest.max() < np.iinfo(np.uint64).max:
-            return earliest
-        until *= 2
+            np.minimum.at(earliest, owner * COORDINATES + (name % np.uint64(COORDINATES)).astype(np.int64), key)
+        # Texts with an empty coordinate look at twice as many darts.
+        again = (earliest.reshape(-1, COORDINATES).max(axis=1) == none)[text]
+        text, regions, until = text[again], regions[again], until * 2
+    return earliest.reshape(-1, COORDINATES)
+
+
+def bands(earliest: np.ndarray) -> np.ndarray:
+    """One number for each band of each signature."""
+    rows = earliest.reshape(-1, BANDS, ROWS)
+    found = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for k in range(ROWS):
+        found = mix(found * PLACES[0] + rows[:, :, k])
+    return found.view(np.int64)
 
 
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -86,27 +105,31 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     and ``elements`` (32 bits each)."""
     schema = pa.schema([("id", pa.int64()), ("same", pa.string()), ("bands", pa.list_(pa.int64())), ("elements", pa.binary())])
 
+    def signed(ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
+        text, regions = elements(texts)
+        ends = np.cumsum(np.bincount(text))[:-1]
+        columns = [
+            ids,
+            [hashlib.blake2b(b" ".join(words), digest_size=16).hexdigest() for words in texts],
+            list(bands(signatures(text, regions))),
+            [part.tobytes() for part in np.split((regions >> np.uint64(32)).astype("<u4"), ends)],
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, n_words = [], [], 0
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = (text or "").lower().encode().split()
-                if not words:
-                    continue
-                found = elements(words)
-                rows_of = signature(found).reshape(BANDS, ROWS)
-                bands = np.zeros(BANDS, np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for k in range(ROWS):
-                    bands = mix(bands * PLACES[0] + rows_of[:, k])
-                rows.append(
-                    {
-                        "id": doc,
-                        "same": hashlib.blake2b(b" ".join(words), digest_size=16).hexdigest(),
-                        "bands": bands.view(np.int64).tolist(),
-                        "elements": (found >> np.uint64(32)).astype("<u4").tobytes(),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                words = (text.as_py() or "").lower().encode().split()
+                if words:
+                    ids.append(doc.as_py())
+                    texts.append(words)
+                    n_words += len(words)
+                if n_words >= WORDS_AT_ONCE:
+                    yield signed(ids, texts)
+                    ids, texts, n_words = [], [], 0
+        if ids:
+            yield signed(ids, texts)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     return texts.mapInArrow(compute, "id long, same string, bands array<long>, elements binary")
@@ -162,7 +185,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Equal texts are reduced to one first.  In each bucket of a band the least
     document leads: it is compared with all others.  Those that differ from it
-    go on among themselves, with twice as many leaders in each round, until
+    go on among themselves, with eight times as many leaders in each round, until
     every member has led or is near one that has.  So a bucket of thousands of
     copies costs one comparison for each, and only texts that differ from each
     other are compared in pairs.
@@ -195,7 +218,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         both = near.union(near.select("b", "a")).toDF("id", "leader")
         done = led.join(both, ["id", "leader"], "left_semi").select(*bucket, "id").distinct()
         rest = members.where("NOT leads").join(done, [*bucket, "id"], "left_anti")
-        members, wanted = materialize(rest.select(*bucket, "id"), "buckets"), 2 * wanted
+        members, wanted = materialize(rest.select(*bucket, "id"), "buckets"), 8 * wanted
     classes = components(links)
     ids = docs.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     return ids.join(classes, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
