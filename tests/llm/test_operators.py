@@ -121,6 +121,17 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_signatures_do_not_depend_on_the_texts_signed_with_them():
+    base = prose(10, 400).encode().split()
+    texts = [[b"one"], base, [*base[:200], b"changed", *base[201:]], [b"a", b"b", b"c", b"d", b"e"] * 3, base[:5]]
+    together = near_duplicates.signatures(*near_duplicates.elements(texts))
+    for words, signature in zip(texts, together):
+        assert (near_duplicates.signatures(*near_duplicates.elements([words]))[0] == signature).all()
+    # One changed word leaves 391 of 401 elements in common.
+    assert (together[1] == together[2]).mean() > 0.9
+    assert (together[0] == together[1]).mean() < 0.1
+
+
 def test_chains_of_links_become_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(90, 80), (80, 90)], "a long, b long")
     got = {r.id: r.class_id for r in near_duplicates.components(links).collect()}
