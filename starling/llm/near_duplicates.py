@@ -34,6 +34,8 @@ COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
 #: Texts are signed together until they have so many words.
 WORDS_AT_ONCE = 500_000
+#: Elements of a bucket's texts that are compared in one go, and what a short text counts at least.
+PACK_BYTES, LEAST_TEXT_BYTES = 65_536, 512
 
 #: Odd multipliers that tell the words of a shingle apart: powers of one number.
 PLACES = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
@@ -174,6 +176,37 @@ def components(links: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
+def connecting_links(pack: pa.Table, strays: pa.Table) -> pa.Table:
+    """Pairs ``a``, ``b`` that connect each stray with all texts of the pack that it is near.
+
+    One pair for each part of the pack that is not connected yet is enough, so
+    the pairs are no more than the texts.
+    """
+    ids = pack["id"].to_numpy()
+    texts = [np.frombuffer(e, "<u4") for e in pack["elements"].to_pylist()]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    found = []
+    if texts:
+        every = np.concatenate(texts)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(texts)), sizes)[order]
+        # Texts near their bucket's leader are connected already.
+        part = np.arange(len(texts))
+        led = ~pack["apart"].to_numpy()
+        part[led] = np.argmax(led)
+        for stray, held in zip(strays["id"].to_pylist(), strays["elements"].to_pylist()):
+            held = np.frombuffer(held, "<u4")
+            low = np.searchsorted(every, held)
+            n = np.searchsorted(every, held, "right") - low
+            hits = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+            both = np.bincount(owner[hits], minlength=len(texts))
+            parts = np.unique(part[both / (sizes + len(held) - both) >= SIMILARITY])
+            found += [(stray, ids[p]) for p in parts]
+            part[np.isin(part, parts)] = parts.min(initial=len(texts))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``class_id`` of every document: the least id among its near-duplicates.
 
@@ -183,43 +216,49 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     or near-duplicates is its own class.  Repeated rows of an id give one row;
     rows without an id give none.
 
-    Equal texts are reduced to one first.  In each bucket of a band the least
-    document leads: it is compared with all others.  Those that differ from it
-    go on among themselves, with eight times as many leaders in each round, until
-    every member has led or is near one that has.  So a bucket of thousands of
-    copies costs one comparison for each, and only texts that differ from each
-    other are compared in pairs.
+    Equal texts are reduced to one first.  In each bucket of a band the text that
+    meets most others leads, and is compared with all of them.  Those near it are
+    one class.  The strays that are not are compared with the whole bucket, which
+    is split into packs of bounded size for that.  So a bucket of thousands of
+    copies costs one comparison for each, and no link within a bucket is missed.
     """
     signed = materialize(sign(docs, id_col, text_col), "signatures")
     groups = signed.groupBy("same").agg(F.min("id").alias("id"))
     texts = signed.join(groups, ["same", "id"], "left_semi").dropDuplicates(["id"])
-    members = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared.drop("n"), ["band", "bucket"]), "buckets")
-    candidates = members.select("id").distinct()
-    sets = materialize(texts.join(candidates, "id", "left_semi").select("id", "elements"), "elements")
-
-    links = signed.join(groups.withColumnRenamed("id", "b"), "same").select(F.col("id").alias("a"), "b").where("a > b")
-    bucket, wanted = ["band", "bucket"], 1
-    while not members.isEmpty():
-        least = members.groupBy(*bucket).agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-        chance = F.pmod(F.xxhash64("id", *bucket), F.col("n")) < wanted
-        leads = (F.col("id") == F.col("least")) | (chance if wanted > 1 else F.lit(False))
-        members = materialize(members.join(least, bucket).select(*bucket, "id", leads.alias("leads")), "buckets")
-        leaders = members.where("leads").select(*bucket, F.col("id").alias("leader"))
-        led = members.join(leaders, bucket).where("id > leader OR id < leader AND NOT leads")
-        pairs = led.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
-        compared = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a").join(
-            sets.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b"
-        )
-        near = compared.select("a", "b", similarity("left", "right").alias("s")).where(F.col("s") >= SIMILARITY)
-        near = materialize(near.select("a", "b"), "near")
-        links = links.union(near)
-        both = near.union(near.select("b", "a")).toDF("id", "leader")
-        done = led.join(both, ["id", "leader"], "left_semi").select(*bucket, "id").distinct()
-        rest = members.where("NOT leads").join(done, [*bucket, "id"], "left_anti")
-        members, wanted = materialize(rest.select(*bucket, "id"), "buckets"), 8 * wanted
-    classes = components(links)
+    size = F.greatest(F.octet_length("elements"), F.lit(LEAST_TEXT_BYTES)).cast("long")
+    members = texts.select("id", size.alias("size"), F.explode("bands").alias("bucket"))
+    n_packs = F.ceil(F.sum("size") / PACK_BYTES)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), n_packs.alias("n_packs")).where("n > 1")
+    members = materialize(members.drop("size").join(shared, "bucket"), "buckets")
+    meets = members.groupBy("id").agg(F.sum("n").alias("meets"))
+    sets = materialize(texts.join(meets, "id").select("id", "meets", "elements"), "elements")
+
+    first = F.max_by("id", F.struct("meets", -F.col("id")))
+    leaders = members.join(sets.select("id", "meets"), "id").groupBy("bucket").agg(first.alias("leader"))
+    led = materialize(members.join(leaders, "bucket"), "led")
+    pairs = led.where("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
+    compared = (
+        pairs.distinct()
+        .join(sets.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")
+    )
+    near = compared.select("a", "b", similarity("left", "right").alias("s")).where(F.col("s") >= SIMILARITY)
+    near = materialize(near.select("a", "b"), "near")
+
+    both = near.union(near.select("b", "a")).toDF("id", "leader").withColumn("near", F.lit(True))
+    apart = F.col("near").isNull() & (F.col("id") != F.col("leader"))
+    # In a bucket of two, the leader has met the only other text.
+    judged = led.where("n > 2").join(both, ["id", "leader"], "left").select("bucket", "n_packs", "id", apart.alias("apart"))
+    judged = materialize(judged, "judged")
+    unsettled = judged.join(judged.where("apart").select("bucket").distinct(), "bucket", "left_semi")
+    packed = unsettled.join(sets.select("id", "elements"), "id")
+    packs = packed.select("bucket", F.pmod(F.xxhash64("id"), "n_packs").alias("pack"), "id", "apart", "elements")
+    every_pack = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_packs") - 1))
+    strays = packed.where("apart").select("bucket", every_pack, "id", "elements").toDF("bucket", "pack", "id", "elements")
+    met = packs.groupBy("bucket", "pack").cogroup(strays.groupBy("bucket", "pack"))
+
+    same = signed.join(groups.withColumnRenamed("id", "b"), "same").select(F.col("id").alias("a"), "b")
+    classes = components(same.union(near).union(met.applyInArrow(connecting_links, "a long, b long")))
     ids = docs.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     return ids.join(classes, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 

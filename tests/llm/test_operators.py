@@ -121,6 +121,25 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_strays_of_a_bucket_find_every_text_they_are_near(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PACK_BYTES", 8192)
+    rng, base = random.Random(12), prose(11, 80).split()
+    texts = [list(base) for _ in range(70)]
+    for k, words in enumerate(texts):
+        for place in rng.sample(range(80), k % 5):
+            words[place] = f"edit{k}"
+    shingles = [{tuple(t[k : k + 5]) for k in range(76)} for t in texts]
+    classes = list(range(70))
+    for a in range(70):
+        for b in range(a):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                one, two = sorted([classes[a], classes[b]])
+                classes = [one if c == two else c for c in classes]
+    assert 1 < len(set(classes)) < 60
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(classes))
+
+
 def test_signatures_do_not_depend_on_the_texts_signed_with_them():
     base = prose(10, 400).encode().split()
     texts = [[b"one"], base, [*base[:200], b"changed", *base[201:]], [b"a", b"b", b"c", b"d", b"e"] * 3, base[:5]]
