@@ -223,19 +223,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copies costs one comparison for each, and no link within a bucket is missed.
     """
     signed = materialize(sign(docs, id_col, text_col), "signatures")
-    groups = signed.groupBy("same").agg(F.min("id").alias("id"))
-    texts = signed.join(groups, ["same", "id"], "left_semi").dropDuplicates(["id"])
     size = F.greatest(F.octet_length("elements"), F.lit(LEAST_TEXT_BYTES)).cast("long")
-    members = texts.select("id", size.alias("size"), F.explode("bands").alias("bucket"))
+    # Elements are as large as the texts, so they wait until it is known which are compared.
+    groups = signed.select("same", "id", "bands", size.alias("size")).groupBy("same")
+    texts = groups.agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("size").alias("size"))
+    members = texts.dropDuplicates(["id"]).select("id", "same", "size", F.explode("bands").alias("bucket"))
     n_packs = F.ceil(F.sum("size") / PACK_BYTES)
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), n_packs.alias("n_packs")).where("n > 1")
     members = materialize(members.drop("size").join(shared, "bucket"), "buckets")
-    meets = members.groupBy("id").agg(F.sum("n").alias("meets"))
-    sets = materialize(texts.join(meets, "id").select("id", "meets", "elements"), "elements")
+    meets = members.groupBy("id", "same").agg(F.sum("n").alias("meets"))
+    sets = signed.select("id", "same", "elements").join(meets, ["id", "same"]).dropDuplicates(["id", "same"])
+    sets = materialize(sets.select("id", "meets", "elements"), "elements")
 
     first = F.max_by("id", F.struct("meets", -F.col("id")))
     leaders = members.join(sets.select("id", "meets"), "id").groupBy("bucket").agg(first.alias("leader"))
-    led = materialize(members.join(leaders, "bucket"), "led")
+    led = materialize(members.drop("same").join(leaders, "bucket"), "led")
     pairs = led.where("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
     compared = (
         pairs.distinct()
@@ -257,7 +259,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     strays = packed.where("apart").select("bucket", every_pack, "id", "elements").toDF("bucket", "pack", "id", "elements")
     met = packs.groupBy("bucket", "pack").cogroup(strays.groupBy("bucket", "pack"))
 
-    same = signed.join(groups.withColumnRenamed("id", "b"), "same").select(F.col("id").alias("a"), "b")
+    least = signed.groupBy("same").agg(F.min("id").alias("b"))
+    same = signed.join(least, "same").select(F.col("id").alias("a"), "b")
     classes = components(same.union(near).union(met.applyInArrow(connecting_links, "a long, b long")))
     ids = docs.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     return ids.join(classes, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
