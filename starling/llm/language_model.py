@@ -4,11 +4,14 @@ The filter does not store counts but answers "has this n-gram been seen at
 least 1, 2, 4, 8, ... times?".  Asking until the answer is no gives the count's
 power of two.  It takes a few bits per n-gram, whatever the n-gram is, so all
 workers can hold it.  A wrong yes is possible, a wrong no is not.
+
+A corpus whose filter would be too large for that needs none: the n-grams of the
+texts are joined with their counts, which gives the same powers of two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from starling.llm.near_duplicates import mix
 from starling.session import materialize
 
-#: The filter has a 64-bit word for so many training tokens, and at most 128 MB.
-#: Beyond about 270 million tokens it fills up and wrong answers become more frequent.
+#: The filter has a 64-bit word for so many training tokens.  One of up to 128 MB is
+#: sent to all workers; beyond that, at about 270 million tokens, counts are joined.
 TOKENS_PER_WORD, MOST_WORDS = 16, 1 << 24
 #: Parts of the filter that are built apart from each other.
 SEGMENTS = 256
@@ -106,9 +109,19 @@ def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np
     return docs.select(text_col).mapInArrow(count, "segment int, gram long, n long")
 
 
+def filter_words(n_tokens: int) -> int:
+    """How many 64-bit words a filter for so many training tokens has."""
+    return 1 << max(10, (n_tokens // TOKENS_PER_WORD).bit_length())
+
+
+def words_and_pairs(words: np.ndarray) -> np.ndarray:
+    """The n-grams of a text that the model counts."""
+    return np.concatenate([mix(words), pairs(words)])
+
+
 def build_filter(docs: DataFrame, text_col: str, n_tokens: int) -> LogFrequencyFilter:
     """Count words and pairs of ``docs`` and store them, one segment per task at a time."""
-    size = min(MOST_WORDS, 1 << max(10, (n_tokens // TOKENS_PER_WORD).bit_length())) // SEGMENTS
+    size = filter_words(n_tokens) // SEGMENTS
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments: dict[int, LogFrequencyFilter] = {}
@@ -121,7 +134,7 @@ def build_filter(docs: DataFrame, text_col: str, n_tokens: int) -> LogFrequencyF
         for k, part in segments.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.words.tobytes()])], ["segment", "words"])
 
-    counted = gram_counts(docs, text_col, lambda words: np.concatenate([mix(words), pairs(words)]))
+    counted = gram_counts(docs, text_col, words_and_pairs)
     # All rows of a segment are in one partition, so the sum needs no other shuffle.
     summed = counted.repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
     words = np.zeros(size * SEGMENTS, np.uint64)
@@ -130,6 +143,38 @@ def build_filter(docs: DataFrame, text_col: str, n_tokens: int) -> LogFrequencyF
     return LogFrequencyFilter(words)
 
 
+def counts_by_part(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """``part``, ``gram`` and ``n``: how often ``training`` has the n-grams of each part of ``texts``.
+
+    Each batch asks once for an n-gram, and n-grams that were not seen are left out.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, found = batch.column(0).to_numpy(), [words_and_pairs(tokens(t)) for t in batch.column(1).to_pylist()]
+            for k in np.unique(part):
+                grams = np.unique(np.concatenate([found[i] for i in np.flatnonzero(part == k)]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), k)), pa.array(grams.view(np.int64))], ["part", "gram"])
+
+    counts = gram_counts(training, "text", words_and_pairs).groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("part", "text").mapInArrow(ask, "part long, gram long").join(counts, "gram").select("part", "gram", "n")
+
+
+def looked_up(counted: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """Answers like ``LogFrequencyFilter.count``, from exact counts."""
+    grams = counted["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams, power = grams[order], np.frexp(counted["n"].to_numpy()[order].astype(float))[1] - 1
+
+    def count(asked: np.ndarray) -> np.ndarray:
+        if not len(grams):
+            return np.zeros(len(asked))
+        place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
+        return np.where(grams[place] == asked, 1.5 * 2.0 ** power[place] - 0.5, 0.0)
+
+    return count
+
+
 def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model of those for which ``learns`` holds.
 
@@ -152,14 +197,13 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
         least -= 1
     frequent = words.where(F.col("power") >= least).select("gram", "n").toArrow()
     order = np.argsort(known := frequent["gram"].to_numpy().view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (known[order], frequent["n"].to_numpy()[order], build_filter(training, "text", n_tokens).words)
-    )
+    fits = filter_words(n_tokens) <= MOST_WORDS
+    bits = build_filter(training, "text", n_tokens).words if fits else None
+    shared = docs.sparkSession.sparkContext.broadcast((known[order], frequent["n"].to_numpy()[order], bits))
     total = n_tokens + SMOOTHING * (n_words + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, bits = shared.value
-        model = LogFrequencyFilter(bits)
+    def score(batches: Iterable[pa.RecordBatch], count: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        known, counts, _ = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -174,11 +218,11 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
                     exact[is_frequent] = counts[place[is_frequent]]
                 base = np.log10((exact + SMOOTHING) / total)
                 seen = exact.copy()
-                seen[~is_frequent] = model.count(mix(all_words[~is_frequent]))
+                seen[~is_frequent] = count(mix(all_words[~is_frequent]))
                 # A text begins where another one ended.
                 before = np.append(0.0, seen[:-1])
                 before[starts] = seen[starts + lengths - 1]
-                follows = np.minimum(model.count(np.concatenate([pairs(f) for f in found])), before)
+                follows = np.minimum(count(np.concatenate([pairs(f) for f in found])), before)
                 chance = (follows + PRIOR * (seen + SMOOTHING) / total) / (before + PRIOR)
                 rare = np.add.reduceat(~is_frequent, starts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -197,7 +241,21 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
                 )
 
     schema = f"id {dict(texts.dtypes)['id']}, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
-    scored = texts.select("id", "text", "held_out").mapInArrow(score, schema)
+
+    def score_by_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return score(batches, LogFrequencyFilter(shared.value[2]).count)
+
+    def score_part(part: pa.Table, counted: pa.Table) -> pa.Table:
+        texts = part.select(["id", "text", "held_out"]).combine_chunks()
+        return pa.Table.from_batches(score(texts.to_batches(), looked_up(counted)))
+
+    if fits:
+        scored = texts.select("id", "text", "held_out").mapInArrow(score_by_filter, schema)
+    else:
+        # Stored, so that a text stays in its part.
+        parts = materialize(texts.withColumn("part", F.expr(f"monotonically_increasing_id() div {TEXTS_AT_ONCE}")), "parts")
+        counted = counts_by_part(parts, parts.where("NOT held_out"))
+        scored = parts.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(score_part, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     # Rare words were scored as unseen; add what their exact counts change.
     rare = scored.select("row", F.explode("rare").alias("gram")).join(words.where(F.col("power") < least), "gram")

@@ -238,6 +238,22 @@ def test_model_scores_held_out_text_better_than_frequencies(spark):
     assert all(r.n_known == r.n_tokens for r in got)
 
 
+def test_a_model_too_large_for_its_filter_scores_alike(spark, monkeypatch):
+    rows = [(k, prose(k, 80) + f" only{k} here{k}") for k in range(1200)] + [(1200, "never seen words"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learns = F.col("doc_id") % 10 != 0
+    # A roomy filter, which hardly ever answers wrongly.
+    monkeypatch.setattr(language_model, "TOKENS_PER_WORD", 1)
+    want = {r.doc_id: r for r in language_model.score_documents(docs, learns).collect()}
+    monkeypatch.setattr(language_model, "MOST_WORDS", 1 << 10)
+    got = {r.doc_id: r for r in language_model.score_documents(docs, learns).collect()}
+    assert got.keys() == want.keys()
+    for k, row in got.items():
+        assert tuple(row)[:5] == tuple(want[k])[:5] and row.base_score == pytest.approx(want[k].base_score)
+    assert np.mean([got[k].score == pytest.approx(want[k].score, abs=1e-6) for k in got]) > 0.9
+    assert got[1200].score == pytest.approx(want[1200].score, abs=0.5)
+
+
 def test_the_filter_never_forgets():
     grams, counts = np.arange(1, 3000, dtype=np.uint64), np.arange(1, 3000)
     size = 1 << 12
