@@ -33,7 +33,20 @@ SITE_RULES = {
     "com/de/": "block",
 }
 #: Words in host names of sites that no corpus wants.
-UNWANTED_HOSTS = ["casino", "bets", "pills", "ads"]
+UNWANTED_HOSTS = [
+    # gambling
+    *["casino", "casinos", "bet", "bets", "betting", "gambling", "jackpot", "lottery", "lotto", "poker", "roulette", "slots"],
+    # adult sites
+    *["adult", "adults", "cams", "escort", "escorts", "erotic", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "xxx"],
+    # medicines and other goods that are sold by spam
+    *["cialis", "pills", "steroids", "viagra", "payday", "replica", "replicas"],
+    # advertising and tracking
+    *["ad", "ads", "adserver", "adservice", "adverts", "banners", "clickbait", "doubleclick", "popups", "tracker", "trackers"],
+    # spam, fraud and malware
+    *["linkfarm", "malware", "phishing", "ransomware", "scam", "scams", "spam", "spammer", "spyware", "trojan"],
+    # pirated goods
+    *["cracked", "cracks", "keygen", "keygens", "nulled", "torrent", "torrents", "warez"],
+]
 #: Makes surrogates reproducible here; real runs pass their own secret.
 SURROGATE_KEY = "not-a-secret"
 

@@ -7,15 +7,18 @@ URLs that nobody has labelled.  All of it runs in the JVM.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.session import materialize
 
-#: A combination must occur in this share of the labelled URLs, and be blocked in that share of its URLs.
+#: A combination must occur in this share of the blocked URLs, and be blocked in that share of its URLs.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.8
-BLOCKED = "blocked"
+#: With fewer blocked URLs, no combination that also occurs in others reaches that confidence.
+LEAST_URLS = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,18 +64,31 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     """Token combinations that mark blocked URLs: ``tokens``, ``key``, ``confidence``, ``support``.
 
     ``labelled`` has ``tokens`` and the boolean ``blocked``; null labels are left
-    out.  ``key`` is the rule's rarest token, under which it is indexed.  The
-    least support bounds the number of rules, however many URLs there are.
+    out.  ``support`` is a share of the blocked URLs, so it does not matter how
+    rare those are.  ``key`` is the rule's rarest token, under which it is indexed.
+    A token that is a rule alone is in no longer one, which would add nothing.
     """
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
-    baskets = labelled.where("blocked IS NOT NULL").select(items.alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-    rules = materialize(rules.select(F.col("antecedent").alias("tokens"), "confidence", "support"), "url-rules")
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    keys = rules.select("tokens", F.explode("tokens").alias("token")).join(single, "token")
-    keys = keys.groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    return rules.join(keys, "tokens")
+    sets = labelled.where("blocked IS NOT NULL").groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    sets = materialize(sets, "url-sets")
+    total = sets.agg(F.coalesce(F.sum("n_blocked"), F.lit(0))).first()[0]
+    least = max(LEAST_URLS, math.ceil(min_support * total))
+    single = sets.select(F.explode("tokens").alias("token"), "n", "n_blocked").groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
+    single = materialize(single, "url-tokens")
+    alone = single.where((F.col("n_blocked") >= least) & (F.col("n_blocked") >= min_confidence * F.col("n")))
+    # The least support bounds how many these are.
+    others = F.array_except("tokens", alone.agg(F.collect_set("token")).scalar())
+    baskets = labelled.where("blocked").select(others.alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(total, 1))).fit(baskets)
+    found = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
+    found = materialize(found.select(F.sort_array("items").alias("needs"), F.col("freq").alias("n_blocked")), "url-combinations")
+    keys = found.select("needs", F.explode("needs").alias("token")).join(single.select("token", "n"), "token")
+    found = found.join(keys.groupBy("needs").agg(F.min_by("token", F.struct("n", "token")).alias("key")), "needs")
+    # In how many URLs each combination occurs, blocked or not.
+    held = sets.select("tokens", "n", F.explode("tokens").alias("key")).join(found, "key").where(F.size(F.array_except("needs", "tokens")) == 0)
+    together = held.groupBy("needs", "key", "n_blocked").agg(F.sum("n").alias("n")).where(F.col("n_blocked") >= min_confidence * F.col("n"))
+    rules = alone.select(F.array("token").alias("tokens"), F.col("token").alias("key"), "n_blocked", "n").union(together.select("needs", "key", "n_blocked", "n"))
+    share = (F.col("n_blocked") / F.lit(max(total, 1))).alias("support")
+    return materialize(rules.select("tokens", "key", (F.col("n_blocked") / F.col("n")).alias("confidence"), share), "url-rules")
 
 
 def judge_urls(
@@ -80,15 +96,16 @@ def judge_urls(
 ) -> DataFrame:
     """``id_col``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every URL.
 
-    A listed rule decides where one fits.  The others are judged by what the
-    blocked URLs have in common: those that a listed rule blocks, and those
-    whose host has a word of ``unwanted``.  Null and malformed URLs have no
+    A listed rule decides where one fits.  Of the others, those whose host has a
+    word of ``unwanted`` are blocked, and so are those with what the blocked URLs
+    of both kinds have in common.  Null and malformed URLs have no
     tokens and are allowed; repeated rows are judged alike.
     """
     urls = pages.select(F.col(id_col), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"))
     rule, listed = listed_rule(F.col("host"), F.col("path"), rules)
     urls = urls.select("*", rule.alias("rule"), listed.alias("listed"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     suspect = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{w}") for w in unwanted]).cast("array<string>"))
+    named = F.when(suspect, F.lit("block"))
     labelled = urls.select("tokens", F.coalesce(F.col("listed") == "block", suspect).alias("blocked"))
     mined = mine_rules(labelled).select(F.col("tokens").alias("needs"), "key")
     # URLs of one site share their tokens, so each combination is looked up once.
@@ -96,5 +113,5 @@ def judge_urls(
     hits = sets.select("tokens", F.explode("tokens").alias("key")).join(mined, "key")
     hits = hits.where(F.size(F.array_except("needs", "tokens")) == 0).select("tokens", F.lit("block").alias("mined")).distinct()
     return urls.join(hits, "tokens", "left").select(
-        id_col, "host", "path", "rule", F.coalesce("listed", "mined", F.lit("allow")).alias("verdict")
+        id_col, "host", "path", "rule", F.coalesce("listed", named, "mined", F.lit("allow")).alias("verdict")
     )

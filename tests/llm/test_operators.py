@@ -20,6 +20,7 @@ from starling.llm import (
     language_model,
     line_quality,
     near_duplicates,
+    queries,
     surrogates,
     token_counts,
     token_store,
@@ -211,6 +212,19 @@ def test_mined_rules_block_what_blocked_urls_share(spark):
     assert got[204].verdict == "block"
 
 
+def test_rare_unwanted_sites_are_blocked_and_mined(spark):
+    urls = [f"http://{'poker' if k < 6 else 'lucky'}-royal.com/{k}" for k in range(7)] + ["http://spam.net/"]
+    urls += [f"http://good.site{'abcdefghij'[k % 10]}.com/p/{k}" for k in range(6000)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge_urls(df, {}, queries.UNWANTED_HOSTS).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in got) == list(range(8))
+    assert url_rules.judge_urls(df, {}, []).where("verdict = 'block'").count() == 0
+    # Neither word is blocked alone, only both together.
+    tokens = [(["a", "b"], True)] * 5 + [(["a"], False), (["b"], False)] * 5
+    rules = url_rules.mine_rules(spark.createDataFrame(tokens, "tokens array<string>, blocked boolean")).collect()
+    assert [(sorted(r.tokens), r.confidence, r.support) for r in rules] == [(["a", "b"], 1.0, 1.0)]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # Invented people, numbers and keys.
     text = 'Mr. John Smith, mail j.smith@corp.de or +1 (555) 010-2030. Mr Smith: 10.0.0.7, 4111 1111 1111 1111, key="%s".' % ("0a" * 20)
