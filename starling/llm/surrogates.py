@@ -36,21 +36,30 @@ FIRST_NAMES = [
     ["Иван", "Пётр", "Алексей", "Дмитрий", "Сергей", "Андрей", "Михаил", "Николай"],
     ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"],
 ]
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Г-н", "Г-жа"]
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle", "Señor", "Señora", "Г-н", "Г-жа"]
+#: Digits of a secret, by how its letters are written.
+SECRET_DIGITS = {"secret": "0123456789abcdef", "upper secret": "0123456789ABCDEF", "mixed secret": "0123456789abcdefABCDEF"}
 
+_TITLE, _FIRST = "|".join(TITLES), "|".join(name for names in FIRST_NAMES for name in names)
+_NAME = r"(?:\p{Lu}\. )*\p{Lu}[\p{L}'-]+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is found, by kind.  No pattern has a group, and none can start inside a word.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ -])?\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\d)",
+    # With a country code, digits may be grouped in any way.
+    "international phone": r"(?<![\p{L}\d+])(?:\+|00 ?(?=[1-9]\d{0,2}[ ./(-]))(?:[ ./()-]{0,3}\d){8,15}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "secret": r"(?<=[\"'=:\s])(?=[a-f]*\d)[0-9a-f]{32,}+(?![\p{L}\p{N}])",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    # Without one, a leading zero tells: five pairs, or an area code and the rest.
+    "paired phone": r"(?<![\d+.,/-])0[1-9](?:[ .-]\d\d){4}(?![\d]|[.-]\d)",
+    "area phone": r"(?<![\d+.,/-])\(?0[1-9]\d{1,4}\)?(?: ?[/-] ?| )(?:\d{5,8}|\d{3,4}(?:[ -]\d{2,4}){1,3})(?!\d)",
+    "secret": r"(?<=[\"'=:\s])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:(?:{_TITLE})\.? )+{_NAME}(?: {_NAME})?|(?:{_FIRST}) {_NAME})",
 }
 ANY = "|".join(PATTERNS.values())
 #: Cheap to find, and part of everything above.
-HINT = r"[0-9@]|" + "|".join(f"{t}\\b" for t in TITLES)
+HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}|{_FIRST})[. ]"
 
 
 def _literal(text: str) -> str:
@@ -75,7 +84,8 @@ def _exchange(half: str, other: str, classes: str, key: str) -> str:
 
 def _permuted(value: str, kind: str, key: str) -> str:
     """SQL: the keyed permutation of a value among all values of its form."""
-    classes = f"IF(kind = 'secret', array('0123456789abcdef'), {_array(CLASSES)})"
+    digits = " ".join(f"WHEN {_literal(k)} THEN {_array([d])}" for k, d in SECRET_DIGITS.items())
+    classes = f"CASE kind {digits} ELSE {_array(CLASSES)} END"
     return f"""transform(array(struct({value} AS v, {kind} AS kind)), x -> transform(array(x.kind), kind ->
       aggregate(sequence(1, 4),
         transform(array(split(x.v, IF(kind = 'ip', '[.]', ''))), s -> struct(
@@ -88,7 +98,7 @@ def surrogate(entity: str, key: str) -> str:
     """SQL for the surrogate of the SQL expression ``entity`` under a secret ``key``.
 
     An email keeps its top-level domain and reserved example domains, a phone
-    number its country code, and a person the title.  A last name maps alike
+    number a country code that is set apart, and a person the title.  A last name maps alike
     with and without a first name.  A very short name can map to itself.
     """
     key = _literal(key)
@@ -97,16 +107,17 @@ def surrogate(entity: str, key: str) -> str:
       get(transform(filter({names}, l -> array_contains(l, w)), l -> element_at(l, CAST(
         (array_position(l, w) + CAST(conv(substr(sha2(concat({key}, l[0]), 256), 1, 6), 16, 10) AS INT) % (size(l) - 1)) % size(l) + 1 AS INT))), 0),
       {_permuted('w', "'person'", key)})"""
+    secret = f"CASE WHEN NOT {entity} RLIKE '[A-F]' THEN 'secret' WHEN {entity} RLIKE '[a-f]' THEN 'mixed secret' ELSE 'upper secret' END"
     title = "^(?:" + "|".join(TITLES) + r")\.?$"
     domain = f"IF(d RLIKE '(^|[.])example[.][a-z]+$', d, concat({_permuted(r"regexp_extract(d, '^(.*)[.]', 1)", "'email'", key)}, '.', substring_index(d, '.', -1)))"
     return f"""CASE
       WHEN {entity} LIKE '%@%' THEN concat({_permuted(f"substring_index({entity}, '@', 1)", "'email'", key)}, '@',
         transform(array(substring_index({entity}, '@', -1)), d -> {domain})[0])
       WHEN {entity} RLIKE '^[0-9]+([.][0-9]+){{3}}$' THEN {_permuted(entity, "'ip'", key)}
-      WHEN {entity} RLIKE '^[0-9a-f]{{32,}}$' THEN {_permuted(entity, "'secret'", key)}
-      WHEN {entity} RLIKE '^[+][0-9]+[ -]' THEN concat(regexp_extract({entity}, '^[+][0-9]+', 0),
+      WHEN {entity} RLIKE '^[0-9A-Fa-f]{{32,}}$' THEN {_permuted(entity, secret, key)}
+      WHEN {entity} RLIKE '^[+][0-9]{{1,3}}[ ./(-]' THEN concat(regexp_extract({entity}, '^[+][0-9]+', 0),
         {_permuted(f"regexp_replace({entity}, '^[+][0-9]+', '')", "'phone'", key)})
-      WHEN {entity} RLIKE '^[0-9(]' THEN {_permuted(entity, "'number'", key)}
+      WHEN {entity} RLIKE '^[+0-9(]' THEN {_permuted(entity, "'number'", key)}
       ELSE array_join(transform(split({entity}, ' '), w -> IF(w RLIKE {_literal(title)}, w, {name})), ' ')
     END"""
 

@@ -252,6 +252,24 @@ def test_model_scores_held_out_text_better_than_frequencies(spark):
     assert all(r.n_known == r.n_tokens for r in got)
 
 
+def test_personal_data_is_found_in_other_forms(spark):
+    # Invented people, numbers and keys.
+    found = ["9233A8EC" * 5, "9233a8EC" * 4, "+49 30 12345678", "+33 1 23 45 67 89", "+49 (0)89/123456", "+4930123456", "0044 20 7946 0958"]
+    found += ["01 23 45 67 89", "01.23.45.67.89", "030 12345678", "(089) 1234-567", "+1 (555) 010-2030", "4111 1111 1111 1111"]
+    found += ["Anna Schmidt", "John F. Kennard", "Dr. Weber", "Prof. Dr. Lena Vogt", "Иван Петров"]
+    kept = ["on 2020-01-11 at 10:30", "version 1.02.03", "0.5 045", "Mark my words", "Annabel Street", "abc0123456789"]
+    docs = spark.createDataFrame([(k, f"so = {t}, then") for k, t in enumerate(found + kept)], "doc_id long, text string")
+    done = surrogates.replace_personal_data(docs, "k")
+    got = {r.doc_id: r for r in done.collect()}
+    assert [got[k].entities for k in range(len(got))] == [[t] for t in found] + [[]] * len(kept)
+    for k, old in enumerate(found):
+        new = got[k].surrogates[0]
+        assert new != old and got[k].text == f"so = {new}, then"
+        assert re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "w", new)) == re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "w", old)) or k < 2
+    assert re.fullmatch("[0-9A-F]{40}", got[0].surrogates[0])
+    assert surrogates.collisions(done).count() == 0
+
+
 def test_a_model_too_large_for_its_filter_scores_alike(spark, monkeypatch):
     rows = [(k, prose(k, 80) + f" only{k} here{k}") for k in range(1200)] + [(1200, "never seen words"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
