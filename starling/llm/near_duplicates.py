@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -36,6 +36,8 @@ DARTS = COORDINATES * (math.log(COORDINATES) + 2)
 WORDS_AT_ONCE = 500_000
 #: Elements of a bucket's texts that are compared in one go, and what a short text counts at least.
 PACK_BYTES, LEAST_TEXT_BYTES = 65_536, 512
+#: Elements of the strays that meet a pack in one go.  They are compared one by one, so more of them fit.
+STRAY_PACK_BYTES = 1 << 22
 
 #: Odd multipliers that tell the words of a shingle apart: powers of one number.
 PLACES = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
@@ -218,8 +220,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Equal texts are reduced to one first.  In each bucket of a band the text that
     meets most others leads, and is compared with all of them.  Those near it are
-    one class.  The strays that are not are compared with the whole bucket, which
-    is split into packs of bounded size for that.  So a bucket of thousands of
+    one class.  The strays that are not are compared with the whole bucket; both
+    are split into packs of bounded size for that.  So a bucket of thousands of
     copies costs one comparison for each, and no link within a bucket is missed.
     """
     signed = materialize(sign(docs, id_col, text_col), "signatures")
@@ -230,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = texts.dropDuplicates(["id"]).select("id", "same", "size", F.explode("bands").alias("bucket"))
     n_packs = F.ceil(F.sum("size") / PACK_BYTES)
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), n_packs.alias("n_packs")).where("n > 1")
-    members = materialize(members.drop("size").join(shared, "bucket"), "buckets")
+    members = materialize(members.join(shared, "bucket"), "buckets")
     meets = members.groupBy("id", "same").agg(F.sum("n").alias("meets"))
     sets = signed.select("id", "same", "elements").join(meets, ["id", "same"]).dropDuplicates(["id", "same"])
     sets = materialize(sets.select("id", "meets", "elements"), "elements")
@@ -250,14 +252,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     both = near.union(near.select("b", "a")).toDF("id", "leader").withColumn("near", F.lit(True))
     apart = F.col("near").isNull() & (F.col("id") != F.col("leader"))
     # In a bucket of two, the leader has met the only other text.
-    judged = led.where("n > 2").join(both, ["id", "leader"], "left").select("bucket", "n_packs", "id", apart.alias("apart"))
+    judged = led.where("n > 2").join(both, ["id", "leader"], "left").select("bucket", "n_packs", "id", "size", apart.alias("apart"))
     judged = materialize(judged, "judged")
-    unsettled = judged.join(judged.where("apart").select("bucket").distinct(), "bucket", "left_semi")
+    n_stray_packs = F.ceil(F.sum("size") / STRAY_PACK_BYTES).alias("n_stray_packs")
+    unsettled = judged.join(judged.where("apart").groupBy("bucket").agg(n_stray_packs), "bucket")
     packed = unsettled.join(sets.select("id", "elements"), "id")
-    packs = packed.select("bucket", F.pmod(F.xxhash64("id"), "n_packs").alias("pack"), "id", "apart", "elements")
-    every_pack = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_packs") - 1))
-    strays = packed.where("apart").select("bucket", every_pack, "id", "elements").toDF("bucket", "pack", "id", "elements")
-    met = packs.groupBy("bucket", "pack").cogroup(strays.groupBy("bucket", "pack"))
+
+    def one(n: str) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(n)), n)
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    # Every pack of a bucket meets every pack of its strays.
+    meeting = ["bucket", "pack", "stray_pack"]
+    packs = packed.select("bucket", one("n_packs").alias("pack"), each("n_stray_packs").alias("stray_pack"), "id", "apart", "elements")
+    strays = packed.where("apart").select("bucket", each("n_packs").alias("pack"), one("n_stray_packs"), "id", "elements")
+    strays = strays.toDF(*meeting, "id", "elements")
+    met = packs.groupBy(*meeting).cogroup(strays.groupBy(*meeting))
 
     least = signed.groupBy("same").agg(F.min("id").alias("b"))
     same = signed.join(least, "same").select(F.col("id").alias("a"), "b")

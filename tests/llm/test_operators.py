@@ -141,6 +141,25 @@ def test_strays_of_a_bucket_find_every_text_they_are_near(spark, monkeypatch):
     assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(classes))
 
 
+def test_few_strays_of_a_bucket_are_compared_at_once(spark, monkeypatch):
+    rng, base = random.Random(12), prose(11, 80).split()
+    texts = [list(base) for _ in range(90)]
+    for k, words in enumerate(texts):
+        for place in rng.sample(range(80), k % 5):
+            words[place] = f"edit{k}"
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    want = sorted(near_duplicates.near_duplicate_classes(docs).collect())
+    links = near_duplicates.connecting_links
+
+    def few(pack, strays):
+        assert len(strays) <= 9, f"{len(strays)} strays at once"
+        return links(pack, strays)
+
+    monkeypatch.setattr(near_duplicates, "connecting_links", few)
+    monkeypatch.setattr(near_duplicates, "STRAY_PACK_BYTES", 2048, raising=False)
+    assert sorted(near_duplicates.near_duplicate_classes(docs).collect()) == want
+
+
 def test_signatures_do_not_depend_on_the_texts_signed_with_them():
     base = prose(10, 400).encode().split()
     texts = [[b"one"], base, [*base[:200], b"changed", *base[201:]], [b"a", b"b", b"c", b"d", b"e"] * 3, base[:5]]
