@@ -8,6 +8,7 @@ index maps a record to its frame and its place within it.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -172,8 +173,12 @@ def write_archive(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def read_archive(index: DataFrame) -> DataFrame:
-    """One row per record of the bundles in ``index``, from its headers:
-    ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``."""
+    """One row per record of the bundles in ``index``: ``page_id``,
+    ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+
+    Size and digest are those of the payload that was read.  A revisit has none,
+    so its headers tell them.
+    """
 
     def number(name: str | None) -> int | None:
         digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
@@ -189,9 +194,11 @@ def read_archive(index: DataFrame) -> DataFrame:
                 for k in range(len(bundle.frames)):
                     rows = []
                     for head, block in parse_records(bundle.frame(k)):
-                        http = block[: block.index(b"\r\n\r\n")].decode()
-                        size = int(http.rpartition("Content-Length: ")[2])
-                        digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+                        http, _, payload = block.partition(b"\r\n\r\n")
+                        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+                        if head["WARC-Type"] == "revisit":
+                            size = int(http.decode().rpartition("Content-Length: ")[2])
+                            digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                         rows.append((number(head["WARC-Record-ID"]), size, digest, head["WARC-Type"], number(head.get("WARC-Refers-To"))))
                     yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
 

@@ -219,6 +219,15 @@ def test_archives_store_a_payload_once(spark):
     assert web_archive.read_archive(web_archive.write_archive(df.limit(0))).count() == 0
 
 
+def test_damaged_payloads_show_when_read(spark, monkeypatch):
+    whole = web_archive.record
+    # Corrupted on purpose.
+    monkeypatch.setattr(web_archive, "record", lambda page, date: whole(page, date).replace(b"payload", b"pavload"))
+    index = web_archive.write_archive(spark.createDataFrame([(1, "u", "a payload")], "page_id long, url string, html string"))
+    row = web_archive.read_archive(index).first()
+    assert (row.payload_bytes, row.payload_digest) == (9, hashlib.sha1(b"a pavload").hexdigest())
+
+
 def test_mined_rules_block_what_blocked_urls_share(spark):
     urls = [f"http://casino-win.site{'abcdefghij'[k % 10]}.com/p/{k}" for k in range(30)]
     urls += [f"http://good.site{'abcdefghij'[k % 10]}.com/p/{k}" for k in range(170)]
