@@ -9,6 +9,7 @@ from starling.llm import (
     benchmark_leaks,
     bpe,
     language_model,
+    lexical_search,
     line_quality,
     near_duplicates,
     surrogates,
@@ -115,3 +116,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to keep, by their URLs alone."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, UNWANTED_HOSTS)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, word by word."""
+    index = lexical_search.index_documents(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
