@@ -12,6 +12,7 @@ from starling.llm import (
     lexical_search,
     line_quality,
     near_duplicates,
+    quality_network,
     surrogates,
     token_counts,
     token_store,
@@ -21,6 +22,8 @@ from starling.llm import (
 from starling.llm.common import tokenizer_file
 from starling.sources.tables import read_table, spread
 
+#: From this probability on, a document counts as good.
+GOOD_ENOUGH = 0.3
 #: A training sequence's length.
 CONTEXT_TOKENS = 2048
 #: Ends a document in the token files.
@@ -122,3 +125,12 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that share most with each benchmark item, word by word."""
     index = lexical_search.index_documents(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
     return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, by a network that learned from the labels of four fifths of them."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = quality_network.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_network.quality_score(docs, network, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
