@@ -42,7 +42,7 @@ def test_scores_equal_plain_loops():
 
 
 def test_slopes_equal_small_steps():
-    network, text = trained(), prose(500, 300)
+    network, text = quality_network.ByteNetwork(), prose(500, 300)
     slopes = [np.zeros_like(v, float) for v in (network.filters, network.bias, network.weights)]
     network.gradient(text, 0, slopes)
     for values, slope in zip((network.filters, network.bias, network.weights), slopes):
