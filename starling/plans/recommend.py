@@ -287,6 +287,7 @@ PREDICTIONS_BY_ITEM_SQL = f"""WITH {_TARGET_CHAIN}
 SELECT asin, count(*) AS n, list({{'reviewerID': reviewerID, 'prediction': prediction}} ORDER BY reviewerID) AS predictions
 FROM rec GROUP BY asin"""
 ITEM_SIMILARITY_ALL_PAIRS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, neighbor, sim, n_common FROM sim"
+ALL_NEIGHBOURS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, rank, neighbor, sim, sim_h FROM nb"
 TOP_NEIGHBORS_ALL_ITEMS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, rank, neighbor, sim FROM nb"
 RECOMMEND_ALL_ITEMS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, reviewerID, prediction FROM rec"
 ITEM_SUPPORT_SQL = """
