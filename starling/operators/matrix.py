@@ -1,4 +1,4 @@
-"""Sparse coordinates from dense matrix rows."""
+"""Sparse coordinates from dense matrix rows, and the product of a matrix with itself."""
 
 from __future__ import annotations
 
@@ -17,3 +17,27 @@ def matrix_to_coo(rows: DataFrame, row: str = "row_id", values: str = "vals", la
         F.col(row).alias("i"),
         F.posexplode(values).alias("j", "value"),
     ).where(F.col("value").isNotNull() & (F.col("value") != F.lit(0.0)))
+
+
+def matrix_cross_product(rows: DataFrame, values: str = "vals", label: str = "matrix_label") -> DataFrame:
+    """The transpose of each labelled matrix times the matrix: ``(matrix_label, j, k, value)``.
+
+    ``value`` sums, over all rows, the entry at ``j`` times the one at ``k``.  Only
+    pairs that some row has non-zero entries for appear, even where the sum is 0.
+    Null entries, and what a short, empty or null row lacks, count as 0.
+
+    Pairs are made inside each row, half of them (``j <= k``), and summed in the
+    task before the shuffle: no join, and at most one row per pair and task moves.
+    """
+    entries = F.filter(
+        F.transform(values, lambda v, j: F.struct(j.alias("j"), v.alias("v"))),
+        lambda e: e["v"].isNotNull() & (e["v"] != F.lit(0.0)),
+    )
+    # explode_outer and the null filter keep the entries from being computed once per pair.
+    held = rows.select(F.col(label).alias("matrix_label"), entries.alias("_row"))
+    left = held.select("matrix_label", "_row", F.posexplode_outer("_row").alias("_at", "a")).where(F.col("a").isNotNull())
+    rest = F.slice("_row", F.col("_at") + 1, F.size("_row"))
+    pairs = left.select("matrix_label", "a", F.explode_outer(rest).alias("b"))
+    half = pairs.groupBy("matrix_label", F.col("a.j").alias("j"), F.col("b.j").alias("k")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("value"))
+    places = F.array_distinct(F.array(F.struct("j", "k"), F.struct(F.col("k").alias("j"), F.col("j").alias("k"))))
+    return half.select("matrix_label", F.inline(places), "value")

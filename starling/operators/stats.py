@@ -12,10 +12,15 @@ equations reduce to correlations:
 
 Undefined fits (a constant variable, collinear regressors, ``df < 1``) have
 null ``beta`` and ``se``.
+
+:func:`ols` takes any number of regressors: it sums the same moments for all
+pairs of variables and solves the small system of every group.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,11 @@ from starling.functions.numeric import student_t_two_sided_p
 # Relative tolerance under which a variance or 1 - R^2 counts as zero.
 ZERO_TOLERANCE = 1e-12
 
+# Correlations closer to a linear dependence than this count as dependent.
+DEPENDENT = 1e-10
+# A fit that leaves less than this share unexplained is perfect.
+PERFECT_FIT = 1e-9
+
 
 def _cols(group: str | list[str] | None) -> list[str]:
     if group is None:
@@ -138,6 +148,76 @@ def ols_controlled(df: DataFrame, group: str | list[str], x: str, y: str, contro
                     beta.alias("beta"), se.alias("se"))
 
 
+def solve_normal_equations(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fits of the last variable on the others, from the covariances of many groups.
+
+    ``covariance`` has one square matrix per group.  Returns the number of
+    independent regressors, the slopes of the z-scored variables, the diagonal
+    of the inverse, and the unexplained share.  A slope that other regressors
+    can take over, and one of a constant, is NaN.
+    """
+    spread = np.sqrt(np.einsum("gii->gi", covariance))
+    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    r = covariance * scale[:, :, None] * scale[:, None, :]
+    among, target = r[:, :-1, :-1], r[:, :-1, -1]
+    values, vectors = np.linalg.eigh(among)
+    real = values > DEPENDENT * among.shape[1]
+    inverse = np.divide(1, values, out=np.zeros_like(values), where=real)
+    pseudo = np.einsum("gik,gk,gjk->gij", vectors, inverse, vectors)
+    slopes = np.einsum("gij,gj->gi", pseudo, target)
+    unexplained = 1 - np.einsum("gi,gi->g", slopes, target)
+    # A slope is unique if its regressor lies fully within the independent directions.
+    unique = np.einsum("gik,gk->gi", vectors**2, real.astype(float)) > 1 - 1e-6
+    defined = unique & (spread[:, -1:] > 0)
+    return real.sum(axis=1), np.where(defined, slopes, np.nan), np.einsum("gii->gi", pseudo), unexplained
+
+
+def ols(df: DataFrame, group: str | list[str], xs: list[str], y: str) -> DataFrame:
+    """Per group, least squares with intercept of z-scored ``y`` on all of the
+    z-scored ``xs`` together: ``(group..., variable, n, df, beta, se)``, one row
+    for each of ``xs``.
+
+    ``df`` is ``n - 1`` less the number of linearly independent regressors.
+    ``beta`` is null where the slope is not determined (a constant or collinear
+    regressor, a constant ``y``), and ``se`` there and for ``df < 1``; a perfect
+    fit has ``se = 0``.  Rows with a null in any of the variables are left out.
+    Shift a variable whose spread is under a millionth of its mean towards zero
+    first, or rounding may hide that it depends on others.
+
+    Spark sums the covariances of all pairs inside the tasks, so a group of any
+    size arrives as a few numbers per task.
+    """
+    keys, variables = _cols(group), [*xs, y]
+    size = len(variables)
+    upper = [(i, j) for i in range(size) for j in range(i, size)]
+    complete = df.where(F.forall(F.array(*[F.col(v).isNotNull() for v in variables]), lambda known: known))
+    sums = [F.covar_pop(F.col(variables[i]).cast("double"), F.col(variables[j]).cast("double")) for i, j in upper]
+    moments = complete.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*sums).alias("moments"))
+
+    @F.pandas_udf("rank long, slopes array<double>, errors array<double>")
+    def fit(n: pd.Series, moments: pd.Series) -> pd.DataFrame:
+        covariance = np.zeros((len(n), size, size))
+        rows, columns = zip(*upper)
+        covariance[:, rows, columns] = covariance[:, columns, rows] = np.stack(moments.to_list())
+        rank, slopes, variance, unexplained = solve_normal_equations(covariance)
+        dof = n.to_numpy() - 1 - rank
+        left = np.where(unexplained < PERFECT_FIT, 0, unexplained)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            errors = np.where((dof >= 1)[:, None] & ~np.isnan(slopes), np.sqrt(left[:, None] * variance / dof[:, None]), np.nan)
+        return pd.DataFrame({"rank": rank, "slopes": list(slopes), "errors": list(errors)})
+
+    fitted = moments.select(*keys, "n", fit("n", "moments").alias("f"))
+    names = F.array(*[F.lit(x) for x in xs])
+    each = F.arrays_zip(names.alias("variable"), F.col("f.slopes").alias("beta"), F.col("f.errors").alias("se"))
+    return fitted.select(*keys, "n", (F.col("n") - 1 - F.col("f.rank")).alias("df"), F.explode(each).alias("e")).select(
+        *keys,
+        F.col("e.variable").alias("variable"),
+        "n",
+        "df",
+        *[F.when(~F.isnan(f"e.{c}"), F.col(f"e.{c}")).alias(c) for c in ("beta", "se")],
+    )
+
+
 def slope_significance(fits: DataFrame, beta: str = "beta", se: str = "se", dof: str = "df") -> DataFrame:
     """Add the t-statistic and its two-sided Student-t p-value.
 

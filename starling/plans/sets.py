@@ -23,6 +23,11 @@ def matrix_to_coo(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.matrix_to_coo(read_table(spark, data_dir, "matrix_rows"))
 
 
+def matrix_cross_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled matrix's transpose times the matrix, in coordinates."""
+    return matrix.matrix_cross_product(read_table(spark, data_dir, "matrix_rows"))
+
+
 # DuckDB statements stating what the set and matrix jobs return, over the
 # tables registered as views under their own names.
 
@@ -47,3 +52,9 @@ SELECT matrix_label, i, CAST(j - 1 AS INTEGER) AS j, value FROM (
   FROM matrix_rows WHERE len(vals) > 0)
 WHERE value IS NOT NULL AND value <> 0
 """
+
+MATRIX_CROSS_PRODUCT_SQL = f"""
+WITH c AS ({MATRIX_TO_COO_SQL})
+SELECT a.matrix_label, a.j, b.j AS k, sum(a.value * b.value) AS value
+FROM c a JOIN c b USING (matrix_label, i) GROUP BY ALL
+"""

@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders that this process has made.  It removes no others.
+_made: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, from the session."""
@@ -37,7 +40,34 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one table or stream."""
-    return f"{shared_root(spark)}/starling/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/starling/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` is on, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def note_new(spark: SparkSession, path: str) -> None:
+    """Remember ``path`` as made by this process, unless something is there already."""
+    fs, hadoop_path = file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        _made.add(path)
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process has made it; returns whether it did.
+
+    Folders of other runs stay, whoever names them.
+    """
+    if path not in _made:
+        return False
+    fs, hadoop_path = file_system(spark, path)
+    _made.discard(path)
+    return bool(fs.delete(hadoop_path, True))
 
 
 def write_table(df, path: str, partition_by: list[str] | None = None):

@@ -23,6 +23,7 @@ from starling.operators import association as A
 from starling.operators import ratings as R
 from starling.operators.sampling import mean_std, sample_keys_hash
 from starling.operators.text import finish_letter_stats, letter_sums, rank_top
+from starling.session import remove_made
 from starling.sources.tables import REVIEW_FIELDS
 from starling.streaming.snapshots import complete_batches, latest_batch, read_latest, snapshot_path, write_snapshot
 
@@ -191,6 +192,32 @@ def read_latest_ratings(spark, root: str, upto: int | None = None, base_before:
     return R.latest_ratings(base)
 
 
+def expire_latest_ratings(spark, root: str, before: int | None = None) -> DataFrame:
+    """Delete what the newest base of :func:`read_latest_ratings` has superseded:
+    older bases, and the deltas up to its batch.
+
+    Returns one row per base and delta that existed: ``kind`` (``snapshot`` or
+    ``delta``), ``batch_id``, ``n_ratings`` and ``status`` (``deleted`` or
+    ``kept``).  Without a base nothing is superseded.  Only folders that this
+    process has written are deleted; those of earlier runs are listed as kept.
+    With ``before``, bases of that batch and later ones supersede nothing yet.
+    """
+    newest = latest_batch(spark, f"{root}/base", before)
+    found = [(kind, folder, b) for kind, folder in (("snapshot", "base"), ("delta", "deltas")) for b in complete_batches(spark, f"{root}/{folder}")]
+    paths = [snapshot_path(f"{root}/{folder}", b) for _, folder, b in found]
+    sizes = {}
+    if paths:
+        parts = [F.regexp_extract("_metadata.file_path", r"([^/]+)/batch(?:=|%3D)(\d+)/[^/]+$", g) for g in (1, 2)]
+        stored = spark.read.schema(LATEST_SCHEMA).parquet(*paths).groupBy(*parts).agg(F.count("*"))
+        sizes = {(folder, int(b)): n for folder, b, n in stored.collect()}
+    rows = []
+    for (kind, folder, b), path in zip(found, paths):
+        superseded = newest is not None and (b < newest or (b == newest and kind == "delta"))
+        deleted = superseded and remove_made(spark, path)
+        rows.append((kind, b, sizes.get((folder, b), 0), "deleted" if deleted else "kept"))
+    return spark.createDataFrame(rows, "kind string, batch_id bigint, n_ratings bigint, status string")
+
+
 def start_upsert_latest(
     stream: DataFrame, out_root: str, checkpoint: str, trigger=None, on_update=None, compact_every: int = 10
 ):
@@ -202,7 +229,9 @@ def start_upsert_latest(
     Merge-on-read: each batch writes only its own latest rows (a delta keyed
     by batch id), so a batch costs in proportion to its size, not the
     table's; every ``compact_every`` batches the deltas are folded into a new
-    base.  :func:`read_latest_ratings` reads the merged table.
+    base.  :func:`read_latest_ratings` reads the merged table.  What a base has
+    superseded is deleted in the batch after it, when no replay can need it, so
+    the table takes at most about twice its size and ``compact_every`` deltas.
     ``on_update(latest, batch_id)``, if given, runs after each batch with the
     merged table (used to republish predictions).
     """
@@ -210,6 +239,8 @@ def start_upsert_latest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_snapshot(R.latest_ratings(batch), f"{out_root}/deltas", batch_id)
+        if batch_id % compact_every == 0:
+            expire_latest_ratings(spark, out_root, before=batch_id)
         if (batch_id + 1) % compact_every == 0:
             # A replayed batch must not read the base that it overwrites.
             merged = read_latest_ratings(spark, out_root, upto=batch_id, base_before=batch_id)

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from starling.sources import (
+    load_reviews_by_folder,
     load_reviews_json,
     load_reviews_json_quarantine,
     load_transactions_csv,
@@ -83,3 +84,39 @@ def test_csv_keys_stay_exact_strings(spark, tmp_path):
         key=repr,
     )
     assert got == sorted([("U007 ", 12.5), ("007", -3.0), (None, 4.0), ('"U9', None), ("u7", 1200.0)], key=repr)
+
+
+# Deliberately corrupted lines made up for the tests: none is exactly one JSON object.
+MALFORMED = [
+    "", "  ", "null", "1", '"{}"', "[]", "[{}]", '{"asin":"c"}]', '{"asin":"c"}] junk', '{"asin":"c"} x', '{"asin":"c"}{"asin":"d"}',
+    '{"asin":"c"},{"asin":"d"}', '{"asin":"c"},"x":1', '{"asin":"c"},', '{"asin":"c"', '{"asin":"c"},{"reviewerID":"d"}]',
+]
+WELL_FORMED = ["{}", ' {"asin": "]} {"} ', '{"asin":"c","more":[{"x":[1,2]}]}']
+
+
+@pytest.mark.parametrize("line", MALFORMED)
+def test_a_line_that_is_not_one_object_fails_the_load(spark, tmp_path, line):
+    (tmp_path / "a.json").write_text("{}\n" + line + "\n")
+    with pytest.raises(Exception, match="not one JSON object|MALFORMED"):
+        read_reviews_json(spark, str(tmp_path)).collect()
+
+
+def test_only_whole_objects_pass_the_quarantine(spark, tmp_path):
+    (tmp_path / "a.json").write_text("\n".join(MALFORMED + WELL_FORMED) + "\n")
+    got = load_reviews_json_quarantine(spark, str(tmp_path)).collect()
+    assert sorted(r.raw for r in got if r.status == "quarantined") == sorted(MALFORMED)
+    assert sorted(r.asin or "" for r in got if r.status == "ok") == ["", "]} {", "c"]
+    (tmp_path / "a.json").write_text("\n".join(WELL_FORMED) + "\n")
+    assert read_reviews_json(spark, str(tmp_path)).count() == 3
+
+
+def test_every_folder_is_accounted_for(spark, tmp_path):
+    for folder, lines in {"year=2013": MALFORMED[:3] + WELL_FORMED, "b c%": WELL_FORMED, "bad": MALFORMED, "empty": []}.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        for k in range(2):  # the same lines, spread over two files
+            (tmp_path / "in" / folder / f"{k}.json").write_text("".join(line + "\n" for line in lines[k::2]))
+    paths = [str(tmp_path / name) for name in ("ok", "bad", "report")]
+    report = load_reviews_by_folder(spark, str(tmp_path / "in"), *paths)
+    assert sorted(map(tuple, report.collect())) == [("b c%", 3, 3, 0), ("bad", 16, 0, 16), ("year=2013", 6, 3, 3)]
+    stored = [spark.read.parquet(p) for p in paths]
+    assert [t.count() for t in stored] == [6, 19, 3] and sorted(r.raw for r in stored[1].where("folder = 'bad'").collect()) == sorted(MALFORMED)
