@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.numeric import round_half_even
-from starling.functions.text import LETTERS, explode_values, tokens, with_letter_counts, words
+from starling.functions.text import LETTERS, explode_values, tokens, with_letter_counts, with_token_occurrences, words
 
 ID_COLUMNS = ["reviewerID", "asin", "unixReviewTime"]
 
@@ -126,7 +126,7 @@ def approx_top_vocabulary(
 
         summary = pd.Series(dtype="float64")
         for batch in batches:
-            counts = batch["token"].value_counts().astype("float64")
+            counts = batch.groupby("token")["occ"].sum().astype("float64")
             summary = summary.add(counts, fill_value=0.0)
             if len(summary) > capacity:
                 # Tokens at or below the cut stay, at 0, while there is room.
@@ -135,8 +135,9 @@ def approx_top_vocabulary(
         yield pd.DataFrame({"token": summary.index.astype(str), "estimate": summary.to_numpy(dtype="float64")})
 
     rated = reviews.where(F.col(text).isNotNull() & F.col(rating).isNotNull())
-    token, found = explode_values(tokens(text), "token")
-    exploded = rated.select(token).where(found)
+    # Counted inside each review first, so Python sees a token once per review.
+    counted = with_token_occurrences(rated.select(tokens(text).alias("tokens")), "tokens", "occurrences")
+    exploded = counted.select(F.explode_outer("occurrences").alias("o")).where("o IS NOT NULL").select("o.token", "o.occ")
     summaries = exploded.mapInPandas(summarise, "token string, estimate double")
     merged = summaries.groupBy("token").agg(F.sum("estimate").alias("estimate"))
     return merged.orderBy(F.col("estimate").desc(), F.col("token").asc()).limit(k)

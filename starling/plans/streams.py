@@ -95,7 +95,7 @@ def stream_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviewers per product, kept current."""
     root = work_path(spark, "stream-item-support")
     _run(J.start_item_support(_reviews(spark, data_dir), f"{root}/out", f"{root}/checkpoint"))
-    return read_latest(spark, f"{root}/out", J.ITEM_SUPPORT_SCHEMA)
+    return J.read_item_support(spark, f"{root}/out")
 
 
 def upsert_latest_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ input.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,8 @@ from starling.session import remove_made
 from starling.sources.tables import REVIEW_FIELDS
 from starling.streaming.snapshots import complete_batches, latest_batch, read_latest, snapshot_path, write_snapshot
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 MEAN_STD_SCHEMA = "n bigint, mean double, std double"
 WORD_COUNT_SCHEMA = "word string, n bigint"
 LETTER_STATS_SCHEMA = "letter string, s bigint, ss bigint, n_docs bigint, mean double, std double"
@@ -108,18 +112,18 @@ def start_dedup_load(stream: DataFrame, key: str, out_path: str, checkpoint: str
     already loaded in this or an earlier batch.
 
     The set of loaded keys lives in the checkpointed state store, so a restart
-    neither reloads nor loses rows.  Exact de-duplication keeps every key;
-    configure the RocksDB state store provider for large key sets.
+    neither reloads nor loses rows.  Exact de-duplication keeps every key, on disk.
     """
-    return (
+    writer = (
         stream.dropDuplicates([key])
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 # --- text statistics ---------------------------------------------------------
@@ -152,69 +156,115 @@ def start_top_vocabulary(
 # --- ratings -----------------------------------------------------------------
 
 
-def start_item_support(stream: DataFrame, out_root: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Distinct reviewers per product kept current.
+@contextmanager
+def state_on_disk(spark):
+    """Queries started inside keep their state in RocksDB, on the executors' disks
+    and in the checkpoint, instead of in memory.  A restarted query keeps the
+    store that its checkpoint was made with."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def start_item_support(stream: DataFrame, out_root: str, checkpoint: str, trigger=None, compact_every: int = 10) -> StreamingQuery:
+    """Distinct reviewers per product kept current; :func:`read_item_support` reads them.
 
     The state store remembers every ``(asin, reviewerID)`` pair seen, so
-    repeats, re-reviews and late rows pass only once; each batch adds the
-    counts of its new pairs to the previous snapshot.
+    repeats, re-reviews and late rows pass only once, and the count of every
+    product.  A batch writes the new counts of the products that it changed,
+    and nothing else.
     """
     pairs = stream.where(F.col("overall").isNotNull()).select("asin", "reviewerID").dropDuplicates(["asin", "reviewerID"])
+    counts = pairs.groupBy("asin").agg(F.count("*").alias("n_raters"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_latest(spark, out_root, ITEM_SUPPORT_SCHEMA, before=batch_id)
-        added = batch.groupBy("asin").agg(F.count("*").alias("n_raters"))
-        merged = previous.unionByName(added).groupBy("asin").agg(F.sum("n_raters").cast("bigint").alias("n_raters"))
-        write_snapshot(merged, out_root, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_delta(batch, out_root, batch_id, read_item_support, compact_every)
 
-    return _start(pairs, checkpoint, "append", merge, trigger)
+    with state_on_disk(stream.sparkSession):
+        return _start(counts, checkpoint, "update", write, trigger)
 
 
-def read_latest_ratings(spark, root: str, upto: int | None = None, base_before: int | None = None) -> DataFrame:
-    """The merged latest-ratings table kept by :func:`start_upsert_latest`:
-    the newest compacted base plus every later batch delta, reduced to the
-    latest rating per ``(reviewerID, asin)``.
+def read_item_support(spark, root: str, upto: int | None = None, base_before: int | None = None) -> DataFrame:
+    """The counts kept by :func:`start_item_support`.  They only grow, so a
+    product's newest count is its largest."""
+    stored = read_merged(spark, root, ITEM_SUPPORT_SCHEMA, upto, base_before)
+    return stored.groupBy("asin").agg(F.max("n_raters").alias("n_raters"))
+
+
+def add_delta(rows: DataFrame, root: str, batch_id: int, read, compact_every: int) -> None:
+    """Write a batch's rows as a delta of the table that ``read`` merges, fold
+    all deltas into a new base every ``compact_every`` batches, and delete in
+    the batch after it, when no replay can need it, what the base superseded."""
+    spark = rows.sparkSession
+    write_snapshot(rows, f"{root}/deltas", batch_id)
+    if batch_id % compact_every == 0:
+        expire_superseded(spark, root, before=batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        # A replayed batch must not read the base that it overwrites.
+        write_snapshot(read(spark, root, upto=batch_id, base_before=batch_id), f"{root}/base", batch_id)
+
+
+def read_merged(spark, root: str, schema: str, upto: int | None = None, base_before: int | None = None) -> DataFrame:
+    """The newest base and all later deltas, one below the other.
 
     ``upto`` leaves out later batches, and ``base_before`` the bases of that
     batch and later ones."""
     if base_before is None and upto is not None:
         base_before = upto + 1
     base_id = latest_batch(spark, f"{root}/base", base_before)
-    base = read_latest(spark, f"{root}/base", LATEST_SCHEMA, base_before)
+    base = read_latest(spark, f"{root}/base", schema, base_before)
     deltas = [
         snapshot_path(f"{root}/deltas", b)
         for b in complete_batches(spark, f"{root}/deltas")
         if (base_id is None or b > base_id) and (upto is None or b <= upto)
     ]
-    if deltas:
-        base = base.unionByName(spark.read.schema(LATEST_SCHEMA).parquet(*deltas))
-    return R.latest_ratings(base)
+    return base.unionByName(spark.read.schema(schema).parquet(*deltas)) if deltas else base
 
 
-def expire_latest_ratings(spark, root: str, before: int | None = None) -> DataFrame:
-    """Delete what the newest base of :func:`read_latest_ratings` has superseded:
-    older bases, and the deltas up to its batch.
+def read_latest_ratings(spark, root: str, upto: int | None = None, base_before: int | None = None) -> DataFrame:
+    """The merged latest-ratings table kept by :func:`start_upsert_latest`:
+    the newest compacted base plus every later batch delta, reduced to the
+    latest rating per ``(reviewerID, asin)``."""
+    return R.latest_ratings(read_merged(spark, root, LATEST_SCHEMA, upto, base_before))
 
-    Returns one row per base and delta that existed: ``kind`` (``snapshot`` or
-    ``delta``), ``batch_id``, ``n_ratings`` and ``status`` (``deleted`` or
-    ``kept``).  Without a base nothing is superseded.  Only folders that this
+
+def expire_superseded(spark, root: str, before: int | None = None) -> list[tuple[str, str, int, bool]]:
+    """Delete what the newest base of a table with deltas has superseded: older
+    bases, and the deltas up to its batch.
+
+    Returns each base and delta that existed (folder, path, batch) and whether
+    it was deleted.  Without a base nothing is superseded.  Only folders that this
     process has written are deleted; those of earlier runs are listed as kept.
     With ``before``, bases of that batch and later ones supersede nothing yet.
     """
     newest = latest_batch(spark, f"{root}/base", before)
-    found = [(kind, folder, b) for kind, folder in (("snapshot", "base"), ("delta", "deltas")) for b in complete_batches(spark, f"{root}/{folder}")]
-    paths = [snapshot_path(f"{root}/{folder}", b) for _, folder, b in found]
+    found = []
+    for folder in ("base", "deltas"):
+        for b in complete_batches(spark, f"{root}/{folder}"):
+            path = snapshot_path(f"{root}/{folder}", b)
+            superseded = newest is not None and (b < newest or (b == newest and folder == "deltas"))
+            found.append((folder, path, b, superseded and remove_made(spark, path)))
+    return found
+
+
+def expire_latest_ratings(spark, root: str, before: int | None = None) -> DataFrame:
+    """Delete the superseded parts of the table that :func:`read_latest_ratings`
+    reads, by the rules of :func:`expire_superseded`, and report on all parts:
+    ``kind`` (``snapshot`` or ``delta``), ``batch_id``, ``n_ratings`` and
+    ``status`` (``deleted`` or ``kept``)."""
+    paths = [snapshot_path(f"{root}/{folder}", b) for folder in ("base", "deltas") for b in complete_batches(spark, f"{root}/{folder}")]
     sizes = {}
     if paths:
         parts = [F.regexp_extract("_metadata.file_path", r"([^/]+)/batch(?:=|%3D)(\d+)/[^/]+$", g) for g in (1, 2)]
         stored = spark.read.schema(LATEST_SCHEMA).parquet(*paths).groupBy(*parts).agg(F.count("*"))
         sizes = {(folder, int(b)): n for folder, b, n in stored.collect()}
-    rows = []
-    for (kind, folder, b), path in zip(found, paths):
-        superseded = newest is not None and (b < newest or (b == newest and kind == "delta"))
-        deleted = superseded and remove_made(spark, path)
-        rows.append((kind, b, sizes.get((folder, b), 0), "deleted" if deleted else "kept"))
+    rows = [
+        ("snapshot" if folder == "base" else "delta", b, sizes.get((folder, b), 0), "deleted" if deleted else "kept")
+        for folder, _, b, deleted in expire_superseded(spark, root, before)
+    ]
     return spark.createDataFrame(rows, "kind string, batch_id bigint, n_ratings bigint, status string")
 
 
@@ -238,13 +288,7 @@ def start_upsert_latest(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_snapshot(R.latest_ratings(batch), f"{out_root}/deltas", batch_id)
-        if batch_id % compact_every == 0:
-            expire_latest_ratings(spark, out_root, before=batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            # A replayed batch must not read the base that it overwrites.
-            merged = read_latest_ratings(spark, out_root, upto=batch_id, base_before=batch_id)
-            write_snapshot(merged, f"{out_root}/base", batch_id)
+        add_delta(R.latest_ratings(batch), out_root, batch_id, read_latest_ratings, compact_every)
         if on_update is not None:
             on_update(read_latest_ratings(spark, out_root, upto=batch_id), batch_id)
 
