@@ -3,13 +3,14 @@
 An item that stands in a text with at most ``k`` edits, cut into ``k + 1``
 pieces, has at least one piece that no edit touched.  So one pass for exact
 pieces finds every candidate, and only those places are compared in full, by
-bit-parallel edit distance.
+bit-parallel edit distance.  A short item is a single piece: texts come close to
+it by chance, so it must stand there exactly, between word boundaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 #: Edits that an item may have, as a share of its characters.
 MAX_EDITS = 0.1
-#: Shorter items say too little: texts have them by chance.
-SHORTEST_ITEM = 40
-#: Items that are searched for in one pass over the documents.
-ITEMS_AT_ONCE = 20_000
+#: Shorter items may have no edits.
+EDITED_FROM = 40
+#: Characters of the items that are searched for in one pass over the documents.
+ITEM_CHARACTERS = 2_000_000
+#: Parts of items whose bit masks a Python worker keeps.
+KEPT_MASKS = 20_000
 
 
 def normal(text: str | None) -> str:
@@ -29,13 +32,13 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def distance_within(pattern: str, text: str, masks: dict[str, int] | None = None) -> int:
+def distance_within(pattern: str, text: str) -> int:
     """Fewest edits that turn ``pattern`` into some part of ``text`` (Myers' bit vectors).
 
     Each bit stands for one row of the edit table: whether the cell is one more
     (``plus``) or one less (``minus``) than the one above.
     """
-    masks = pattern_masks(pattern) if masks is None else masks
+    masks = pattern_masks(pattern)
     full, top = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     plus, minus, score = full, 0, len(pattern)
     least = score
@@ -56,6 +59,7 @@ def distance_within(pattern: str, text: str, masks: dict[str, int] | None = None
     return least
 
 
+@lru_cache(KEPT_MASKS)
 def pattern_masks(pattern: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for i, c in enumerate(pattern):
@@ -75,46 +79,59 @@ def enclosing(piece: int, pieces: int) -> list[tuple[int, int]]:
 
 
 class PieceIndex:
-    """All pieces of some items in one Aho-Corasick automaton."""
+    """All pieces of some items in one Aho-Corasick automaton.
+
+    It is sent to the workers as the bare items; each worker builds the automaton
+    once, for all its tasks.
+    """
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        pieces: dict[str, list] = {}
-        for item, text in items:
-            n = int(len(text) * max_edits) + 1
-            cuts = [len(text) * i // n for i in range(n + 1)]
-            parts: dict[tuple[int, int], tuple] = {}
-            for i in range(n):
-                for first, last in enclosing(i, n):
-                    if (first, last) not in parts:
-                        part = text[cuts[first] : cuts[last]]
-                        parts[first, last] = (cuts[first], part, last - first - 1, pattern_masks(part))
-                around = [parts[r] for r in enclosing(i, n)]
-                pieces.setdefault(text[cuts[i] : cuts[i + 1]], []).append((item, cuts[i + 1], around))
-        self.automaton = ahocorasick.Automaton() if pieces else None
+        self.items, self.max_edits = items, max_edits
+
+    def cuts(self, text: str) -> list[int]:
+        """Where the pieces of an item start, and its end."""
+        n = int(len(text) * self.max_edits) + 1 if len(text) >= EDITED_FROM else 1
+        return [len(text) * i // n for i in range(n + 1)]
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        pieces: dict[str, list[tuple[int, int]]] = {}
+        for k, (_, text) in enumerate(self.items):
+            cuts = self.cuts(text)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                pieces.setdefault(text[a:b], []).append((k, i))
+        found = ahocorasick.Automaton()
         for piece, places in pieces.items():
-            self.automaton.add_word(piece, places)
-        if pieces:
-            self.automaton.make_automaton()
+            found.add_word(piece, places)
+        found.make_automaton()
+        return found
 
-    def search(self, text: str) -> dict[int, int]:
-        """Edits of each item that ``text`` holds, at the first place that has it.
+    def edits_at(self, text: str, last: int, item: str, piece: int) -> int | None:
+        """Edits of an item whose piece ends at ``last`` in ``text``; None if it is not there.
 
         If ``n`` pieces hold fewer than ``n`` edits, so does one half of them for
         its own number of pieces.  Hence some untouched piece has few enough edits
         in every range around it, and chance hits end at the smallest range.
         """
+        cuts = self.cuts(item)
+        start = last + 1 - cuts[piece + 1]
+        if len(item) < EDITED_FROM:
+            inside = (start > 0 and text[start - 1].isalnum() and item[0].isalnum()) or (text[last + 1 : last + 2].isalnum() and item[-1].isalnum())
+            return None if inside else 0
+        for first, end in enclosing(piece, len(cuts) - 1):
+            part, at, allowed = item[cuts[first] : cuts[end]], start + cuts[first], end - first - 1
+            edits = distance_within(part, text[max(0, at - allowed) : at + len(part) + allowed])
+            if edits > allowed:
+                return None
+        return edits
+
+    def search(self, text: str) -> dict[int, int]:
+        """Edits of each item that ``text`` holds, at the first place that has it."""
         found: dict[int, int] = {}
-        for last, places in self.automaton.iter(text) if self.automaton else ():
-            for item, end, around in places:
-                if item in found:
-                    continue
-                start = last + 1 - end
-                for offset, part, allowed, masks in around:
-                    at = start + offset
-                    edits = distance_within(part, text[max(0, at - allowed) : at + len(part) + allowed], masks)
-                    if edits > allowed:
-                        break
-                else:
+        for last, places in self.automaton.iter(text) if self.items else ():
+            for k, piece in places:
+                item, wanted = self.items[k]
+                if item not in found and (edits := self.edits_at(text, last, wanted, piece)) is not None:
                     found[item] = edits
         return found
 
@@ -122,15 +139,17 @@ class PieceIndex:
 def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The items that can be searched for, in blocks that a task can hold.
 
-    Items of under 40 characters or without an id are left out, and repeated ones come once.
+    Items without a word or an id are left out, and repeated ones come once.
     """
     block: dict[tuple[int, str], None] = {}
+    size = 0
     for item, text in items.select(F.col(item_col).cast("long"), text_col).toLocalIterator():
-        if item is not None and len(text := normal(text)) >= SHORTEST_ITEM:
+        if item is not None and (text := normal(text)) and (item, text) not in block:
             block[item, text] = None
-        if len(block) == ITEMS_AT_ONCE:
+            size += len(text)
+        if size >= ITEM_CHARACTERS:
             yield list(block)
-            block = {}
+            block, size = {}, 0
     yield list(block)
 
 
@@ -145,8 +164,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item in it: ``id_col``, ``item_col``, ``edits``.
 
-    Case and white space do not count.  Items under 40 characters, null ones
-    included, are never found; null and empty documents hold none.  Repeated
+    Case and white space do not count.  Items under 40 characters must stand there
+    exactly, as whole words, however common those are.  Null and empty items are
+    never found; null and empty documents hold none.  Repeated
     documents are reported each time, repeated items once.  A benchmark of any
     size is searched for in blocks, with one pass over the documents for each.
     """
@@ -154,10 +174,10 @@ def find_leaks(
     names = [id_col, item_col, "edits"]
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        shared = docs.sparkSession.sparkContext.broadcast(PieceIndex(block, max_edits))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = PieceIndex(shared.value, max_edits)
+            index = shared.value
             for batch in batches:
                 rows = [
                     (k, item, edits)
@@ -184,10 +204,10 @@ def without_leaks(
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no item, by the rules of ``find_leaks``."""
     for block in item_blocks(items, item_col, item_text_col):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        shared = docs.sparkSession.sparkContext.broadcast(PieceIndex(block, max_edits))
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = PieceIndex(shared.value, max_edits)
+            index = shared.value
             for batch in batches:
                 clean = [not index.search(normal(t)) for t in batch.column(text_col).to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))

@@ -184,7 +184,7 @@ def test_items_are_found_with_few_edits(spark):
         [(1, prose(7, 90) + " " + item + " " + prose(8, 50)), (2, "A " + edited.upper()), (3, prose(9, 500)), (4, None), (None, item)],
         "doc_id long, text string",
     )
-    items = spark.createDataFrame([(7, item), (7, item), (8, "short"), (9, None), (None, item)], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (7, item), (8, "not there"), (9, None), (None, item)], "item_id long, text string")
     assert sorted(benchmark_leaks.find_leaks(docs, items).collect(), key=str) == sorted([(1, 7, 0), (2, 7, 4), (None, 7, 0)], key=str)
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, items).collect()) == [3, 4]
     assert benchmark_leaks.without_leaks(docs, items.limit(0)).count() == 5
