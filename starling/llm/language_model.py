@@ -5,8 +5,9 @@ least 1, 2, 4, 8, ... times?".  Asking until the answer is no gives the count's
 power of two.  It takes a few bits per n-gram, whatever the n-gram is, so all
 workers can hold it.  A wrong yes is possible, a wrong no is not.
 
-A corpus whose filter would be too large for that needs none: the n-grams of the
-texts are joined with their counts, which gives the same powers of two.
+The filter grows with the corpus.  Up to a bound it is sent to all workers; beyond
+that its segments stay where they are, and every n-gram that the texts ask about is
+sent to the segment that knows it.  The answers are the same.
 """
 
 from __future__ import annotations
@@ -22,19 +23,20 @@ from pyspark.sql import functions as F
 from starling.llm.near_duplicates import mix
 from starling.session import materialize
 
-#: The filter has a 64-bit word for so many training tokens.  One of up to 128 MB is
-#: sent to all workers; beyond that, at about 270 million tokens, counts are joined.
-TOKENS_PER_WORD, MOST_WORDS = 16, 1 << 24
-#: Parts of the filter that are built apart from each other.
-SEGMENTS = 256
+#: The filter has a 64-bit word for so many training tokens.
+TOKENS_PER_WORD = 16
+#: A filter of up to so many words (128 MB) is sent to all workers.
+SHARED_WORDS = 1 << 24
+#: Segments of the filter are built and asked apart from each other: at least so many, of at most so many words.
+SEGMENTS, SEGMENT_WORDS = 256, 1 << 16
 #: Exact counts of at most so many frequent words are sent to all workers; those of others are joined.
 FREQUENT_WORDS = 1 << 20
 #: Weight of the word's own frequency against the counts after the previous word.
 PRIOR = 20.0
 #: Added to each count, that of unseen words included.
 SMOOTHING = 0.1
-#: Documents that are scored together.
-TEXTS_AT_ONCE = 500
+#: Documents that are scored together, and their bytes where the filter is not shared.
+TEXTS_AT_ONCE, PART_BYTES = 500, 1 << 20
 
 START, END = np.uint64(1), np.uint64(2)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -52,14 +54,15 @@ def pairs(words: np.ndarray) -> np.ndarray:
 
 
 class LogFrequencyFilter:
-    """``words`` is an array of 64-bit words in ``SEGMENTS`` equal parts."""
+    """``words`` is an array of 64-bit words in ``segments`` equal parts."""
 
-    def __init__(self, words: np.ndarray):
-        self.words = words
+    def __init__(self, words: np.ndarray, segments: int = 1):
+        self.words, self.segments = words, segments
 
     @staticmethod
-    def segment(grams: np.ndarray) -> np.ndarray:
-        return (grams >> np.uint64(56)).astype(np.int64)
+    def segment(grams: np.ndarray, segments: int) -> np.ndarray:
+        """The segment of each gram, by its upper bits."""
+        return ((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
     @staticmethod
     def probe(grams: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +84,9 @@ class LogFrequencyFilter:
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the range that each gram's count lies in; 0 if it was not seen."""
-        size = len(self.words) // SEGMENTS
+        size = len(self.words) // self.segments
         found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
-        base = self.segment(grams) * size
+        base = self.segment(grams, self.segments) * size
         while len(left) and level < 63:
             at, bits = self.probe(grams[left], level, size)
             left = left[self.words[base[left] + at] & bits == bits]
@@ -92,7 +95,7 @@ class LogFrequencyFilter:
         return found
 
 
-def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np.ndarray], segments: int = 1) -> DataFrame:
     """``segment``, ``gram`` and ``n``, summed over all documents.
 
     Each batch is counted before the shuffle, so a word that stands everywhere
@@ -103,7 +106,7 @@ def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np
         for batch in batches:
             found = [grams(tokens(t)) for t in batch.column(0).to_pylist()]
             values, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
-            columns = [LogFrequencyFilter.segment(values).astype(np.int32), values.view(np.int64), n.astype(np.int64)]
+            columns = [LogFrequencyFilter.segment(values, segments).astype(np.int32), values.view(np.int64), n.astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "gram", "n"])
 
     return docs.select(text_col).mapInArrow(count, "segment int, gram long, n long")
@@ -119,35 +122,40 @@ def words_and_pairs(words: np.ndarray) -> np.ndarray:
     return np.concatenate([mix(words), pairs(words)])
 
 
-def build_filter(docs: DataFrame, text_col: str, n_tokens: int) -> LogFrequencyFilter:
-    """Count words and pairs of ``docs`` and store them, one segment per task at a time."""
-    size = filter_words(n_tokens) // SEGMENTS
+def build_filter(docs: DataFrame, text_col: str, n_words: int) -> DataFrame:
+    """Count words and pairs of ``docs`` and store them: the ``words`` of each ``segment``
+    of a filter of ``n_words`` in all, one segment per task at a time."""
+    segments = filter_segments(n_words)
+    size = n_words // segments
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, LogFrequencyFilter] = {}
+        held: dict[int, LogFrequencyFilter] = {}
         for batch in batches:
             segment, gram, n = (c.to_numpy() for c in batch.columns)
             order = np.argsort(segment, kind="stable")
             for rows in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1) if len(order) else []:
-                part = segments.setdefault(int(segment[rows[0]]), LogFrequencyFilter(np.zeros(size, np.uint64)))
+                part = held.setdefault(int(segment[rows[0]]), LogFrequencyFilter(np.zeros(size, np.uint64)))
                 part.add(gram[rows].view(np.uint64), n[rows], size)
-        for k, part in segments.items():
+        for k, part in held.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.words.tobytes()])], ["segment", "words"])
 
-    counted = gram_counts(docs, text_col, words_and_pairs)
+    counted = gram_counts(docs, text_col, words_and_pairs, segments)
     # All rows of a segment are in one partition, so the sum needs no other shuffle.
     summed = counted.repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
-    words = np.zeros(size * SEGMENTS, np.uint64)
-    for row in summed.mapInArrow(store, "segment int, words binary").collect():
-        words[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.words, np.uint64)
-    return LogFrequencyFilter(words)
+    return summed.mapInArrow(store, "segment int, words binary")
 
 
-def counts_by_part(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """``part``, ``gram`` and ``n``: how often ``training`` has the n-grams of each part of ``texts``.
+def filter_segments(n_words: int) -> int:
+    return max(SEGMENTS, n_words // SEGMENT_WORDS)
 
-    Each batch asks once for an n-gram, and n-grams that were not seen are left out.
+
+def counts_by_part(texts: DataFrame, stored: DataFrame, n_words: int) -> DataFrame:
+    """``part``, ``gram`` and ``n``: what the ``stored`` filter answers to the n-grams of each part of ``texts``.
+
+    Each batch asks once for an n-gram, and each different one is probed once.
+    N-grams that were not seen are left out.
     """
+    segments = filter_segments(n_words)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,21 +164,30 @@ def counts_by_part(texts: DataFrame, training: DataFrame) -> DataFrame:
                 grams = np.unique(np.concatenate([found[i] for i in np.flatnonzero(part == k)]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), k)), pa.array(grams.view(np.int64))], ["part", "gram"])
 
-    counts = gram_counts(training, "text", words_and_pairs).groupBy("gram").agg(F.sum("n").alias("n"))
-    return texts.select("part", "text").mapInArrow(ask, "part long, gram long").join(counts, "gram").select("part", "gram", "n")
+    def probe(grams: pa.Table, segment: pa.Table) -> pa.Table:
+        gram = grams["gram"].to_numpy()
+        words = segment["words"].to_pylist()
+        n = LogFrequencyFilter(np.frombuffer(words[0], np.uint64)).count(gram.view(np.uint64)) if words else np.zeros(len(gram))
+        return pa.table({"gram": gram[n > 0], "n": n[n > 0]})
+
+    asked = materialize(texts.select("part", "text").mapInArrow(ask, "part long, gram long"), "asked-grams")
+    segment = F.expr(f"CAST(shiftrightunsigned(shiftrightunsigned(gram, 32) * {segments}L, 32) AS INT)")
+    different = asked.select("gram").distinct().withColumn("segment", segment)
+    known = different.groupBy("segment").cogroup(stored.groupBy("segment")).applyInArrow(probe, "gram long, n double")
+    return asked.join(known, "gram").select("part", "gram", "n")
 
 
 def looked_up(counted: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """Answers like ``LogFrequencyFilter.count``, from exact counts."""
+    """Answers like ``LogFrequencyFilter.count``, from a table of its answers."""
     grams = counted["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    grams, power = grams[order], np.frexp(counted["n"].to_numpy()[order].astype(float))[1] - 1
+    grams, n = grams[order], counted["n"].to_numpy()[order]
 
     def count(asked: np.ndarray) -> np.ndarray:
         if not len(grams):
             return np.zeros(len(asked))
         place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-        return np.where(grams[place] == asked, 1.5 * 2.0 ** power[place] - 0.5, 0.0)
+        return np.where(grams[place] == asked, n[place], 0.0)
 
     return count
 
@@ -197,8 +214,13 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
         least -= 1
     frequent = words.where(F.col("power") >= least).select("gram", "n").toArrow()
     order = np.argsort(known := frequent["gram"].to_numpy().view(np.uint64))
-    fits = filter_words(n_tokens) <= MOST_WORDS
-    bits = build_filter(training, "text", n_tokens).words if fits else None
+    n_filter = filter_words(n_tokens)
+    stored, bits = build_filter(training, "text", n_filter), None
+    if n_filter <= SHARED_WORDS:
+        size = n_filter // filter_segments(n_filter)
+        bits = np.zeros(n_filter, np.uint64)
+        for row in stored.collect():
+            bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.words, np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast((known[order], frequent["n"].to_numpy()[order], bits))
     total = n_tokens + SMOOTHING * (n_words + 1)
 
@@ -243,18 +265,20 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     schema = f"id {dict(texts.dtypes)['id']}, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
 
     def score_by_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return score(batches, LogFrequencyFilter(shared.value[2]).count)
+        return score(batches, LogFrequencyFilter(shared.value[2], filter_segments(n_filter)).count)
 
     def score_part(part: pa.Table, counted: pa.Table) -> pa.Table:
         texts = part.select(["id", "text", "held_out"]).combine_chunks()
         return pa.Table.from_batches(score(texts.to_batches(), looked_up(counted)))
 
-    if fits:
+    if bits is not None:
         scored = texts.select("id", "text", "held_out").mapInArrow(score_by_filter, schema)
     else:
+        n_parts = F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("text")) / PART_BYTES))
         # Stored, so that a text stays in its part.
-        parts = materialize(texts.withColumn("part", F.expr(f"monotonically_increasing_id() div {TEXTS_AT_ONCE}")), "parts")
-        counted = counts_by_part(parts, parts.where("NOT held_out"))
+        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+        parts = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(rows.agg(F.coalesce(n_parts, F.lit(1))).first()[0])))
+        counted = counts_by_part(parts, materialize(stored, "filter"), n_filter)
         scored = parts.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(score_part, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     # Rare words were scored as unseen; add what their exact counts change.

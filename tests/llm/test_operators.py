@@ -298,20 +298,25 @@ def test_personal_data_is_found_in_other_forms(spark):
     assert surrogates.collisions(done).count() == 0
 
 
-def test_a_model_too_large_for_its_filter_scores_alike(spark, monkeypatch):
-    rows = [(k, prose(k, 80) + f" only{k} here{k}") for k in range(1200)] + [(1200, "never seen words"), (None, None)]
+def test_a_filter_too_large_to_share_gives_the_same_scores(spark, monkeypatch):
+    rows = [(k, prose(k, 80) + f" only{k} here{k}") for k in range(1200)] + [(1200, "never seen words"), (1201, prose(1, 30_000)), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     learns = F.col("doc_id") % 10 != 0
-    # A roomy filter, which hardly ever answers wrongly.
-    monkeypatch.setattr(language_model, "TOKENS_PER_WORD", 1)
     want = {r.doc_id: r for r in language_model.score_documents(docs, learns).collect()}
-    monkeypatch.setattr(language_model, "MOST_WORDS", 1 << 10)
+    build, built = language_model.build_filter, []
+    monkeypatch.setattr(language_model, "build_filter", lambda *a: built.append(a) or build(*a))
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 1 << 10)
+    monkeypatch.setattr(language_model, "PART_BYTES", 1 << 16)
     got = {r.doc_id: r for r in language_model.score_documents(docs, learns).collect()}
-    assert got.keys() == want.keys()
+    assert built and got.keys() == want.keys()
     for k, row in got.items():
-        assert tuple(row)[:5] == tuple(want[k])[:5] and row.base_score == pytest.approx(want[k].base_score)
-    assert np.mean([got[k].score == pytest.approx(want[k].score, abs=1e-6) for k in got]) > 0.9
-    assert got[1200].score == pytest.approx(want[1200].score, abs=0.5)
+        assert tuple(row)[:5] == tuple(want[k])[:5]
+        assert (row.base_score, row.score) == pytest.approx((want[k].base_score, want[k].score))
+    # More segments, as a larger filter has.
+    monkeypatch.setattr(language_model, "SEGMENT_WORDS", 16)
+    assert language_model.filter_segments(language_model.filter_words(100_000)) > 256
+    finer = {r.doc_id: r.score for r in language_model.score_documents(docs, learns).collect()}
+    assert np.mean([finer[k] == pytest.approx(want[k].score, abs=2) for k in finer]) > 0.9
 
 
 def test_the_filter_never_forgets():
@@ -319,5 +324,5 @@ def test_the_filter_never_forgets():
     size = 1 << 12
     model = language_model.LogFrequencyFilter(np.zeros(size, np.uint64))
     model.add(near_duplicates.mix(grams) & np.uint64(2**56 - 1), counts, size)
-    whole = language_model.LogFrequencyFilter(np.concatenate([model.words, np.zeros(255 * size, np.uint64)]))
+    whole = language_model.LogFrequencyFilter(np.concatenate([model.words, np.zeros(255 * size, np.uint64)]), 256)
     assert (whole.count(near_duplicates.mix(grams) & np.uint64(2**56 - 1)) >= counts / 2).all()
