@@ -7,27 +7,34 @@ once.  The highest impacts on these paths bound the score of every document in a
 range, so the most promising range is opened first, and the search ends when no
 range can beat the documents found.
 
-The index is a table with one tree for some thousand documents.  It is built once
-and answers any search, for which it holds all that is needed.
+The index has one tree for some thousand documents, in files of the shared folder
+and a table that lists them.  It is built once and answers any search.  A task
+holds one tree at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import uuid
+import zipfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.session import materialize
+from starling.session import materialize, work_path
 
 #: A tree is closed at the end of the document that reaches so many terms, repeats included.
-TREE_TERMS = 1 << 21
+TREE_TERMS = 1 << 20
+#: Trees that a task searches, unless that leaves cores without work.
+TREES_PER_TASK = 64
 #: Document ranges that are opened in one go.
 RANGES_AT_ONCE = 256
 #: Items are searched for together until their terms have so many bytes.
@@ -38,7 +45,8 @@ FULL_IMPACT = 1_000_000
 #: ASCII letters in lower case; everything else in ASCII but digits separates terms.
 TERM_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
 
-INDEX = "n_docs long, doc_ids binary, terms binary, holders binary, depth int, cells binary, peaks binary"
+#: Where each tree lies, and how many documents it has.
+INDEX = "path string, tree int, n_docs long"
 ONES = np.array([[bin(cell & (1 << quadrant) - 1).count("1") for quadrant in range(5)] for cell in range(16)])
 
 
@@ -96,14 +104,26 @@ class ImpactTree:
             peaks.append(peak)
         return cls(depth, np.concatenate(cells[::-1]), np.concatenate(peaks[::-1]))
 
-    def pack(self) -> tuple[int, bytes, bytes]:
+    def pack(self) -> dict[str, np.ndarray]:
+        """The arrays to store.  An only child has its parent's peak, so that is left out."""
         bits = (self.cells[:, None] >> np.arange(4) & 1).astype(np.uint8)
-        return self.depth, np.packbits(bits, bitorder="little").tobytes(), self.peaks.astype("<u4").tobytes()
+        ones = ONES[self.cells, 4]
+        peaks = self.peaks[np.append(True, np.repeat(ones > 1, ones))]
+        return {"depth": np.array(self.depth), "cells": np.packbits(bits, bitorder="little"), "peaks": peaks.astype("<u4")}
 
     @classmethod
-    def unpack(cls, depth: int, cells: bytes, peaks: bytes) -> ImpactTree:
-        pairs = np.frombuffer(cells, np.uint8)
-        return cls(depth, np.stack([pairs & 15, pairs >> 4], axis=1).ravel(), np.frombuffer(peaks, "<u4"))
+    def unpack(cls, depth: np.ndarray, cells: np.ndarray, peaks: np.ndarray) -> ImpactTree:
+        cells = np.stack([cells & 15, cells >> 4], axis=1).ravel()
+        level, levels, at, read = peaks[:1], [peaks[:1]], 0, 1
+        for _ in range(int(depth)):
+            ones = ONES[cells[at : at + len(level)], 4]
+            at += len(level)
+            level, own = np.repeat(level, ones), np.repeat(ones > 1, ones)
+            n = np.count_nonzero(own)
+            level[own] = peaks[read : read + n]
+            read += n
+            levels.append(level)
+        return cls(int(depth), cells[:at], np.concatenate(levels))
 
     def open(self) -> None:
         """Get ready for searches."""
@@ -114,7 +134,7 @@ class ImpactTree:
         self.below[: len(self.cells)] = self.cells
         self.first = np.zeros(self.nothing + 1, np.int32)
         self.first[: len(self.cells)] = np.cumsum(ones) - ones + 1
-        self.highest = np.append(self.peaks, 0).astype(np.int64)
+        self.highest = np.append(self.peaks, 0).astype(np.int32)
 
     def best(self, rows: np.ndarray, weights: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Columns and scores of all that can be among the ``k`` best, given that a score must reach ``least``.
@@ -123,7 +143,7 @@ class ImpactTree:
         """
         columns, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         start = np.zeros((1, len(rows)), np.int32)
-        top = int(self.highest[0] * weights.sum())
+        top = int(self.highest[0]) * int(weights.sum())
         # The best bound of a group of ranges, a number that orders equal ones, their level, bounds, places and nodes.
         groups, n = [(-top, 0, 0, np.array([top]), np.zeros(1, np.int64), start)], 0
         while groups and -groups[0][0] >= least:
@@ -140,7 +160,7 @@ class ImpactTree:
             for half in (0, 1):
                 held = cells >> (row_half + half) & 1
                 child = np.where(held, first + ONES[cells, row_half + half], self.nothing).astype(np.int32)
-                found.append((self.highest[child] @ weights, 2 * place + half, child))
+                found.append((self.highest[child].astype(np.int64) @ weights, 2 * place + half, child))
             bound, place, nodes = (np.concatenate(parts) for parts in zip(*found))
             good = bound >= least
             if not good.any():
@@ -157,12 +177,15 @@ class ImpactTree:
         return columns, scores
 
 
-def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Build and store the index of ``docs``, for any number of searches.
+def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None) -> DataFrame:
+    """Build the index of ``docs``, for any number of searches, and return the stored list of its trees.
 
+    They go into ``folder``, a new one in the shared folder unless given.  A task
+    that runs again writes a file of another name; only listed files count.
     Documents without an id or a term are left out and count nowhere; each
     repeated row counts as a document of its own.
     """
+    folder = folder or work_path(docs.sparkSession, "search-trees")
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +196,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = rows.mapInArrow(measure, "n_docs long, n_terms long")
     n_docs, n_terms = sizes.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
 
-    def packed(doc_ids: list[int], sizes: list[int], words: list[bytes]) -> pa.RecordBatch:
+    def packed(doc_ids: list[int], sizes: list[int], words: list[bytes]) -> dict[str, np.ndarray]:
         encoded = pa.array(words, pa.binary()).dictionary_encode()
         n_different = len(encoded.dictionary)
         damping = np.array([75 + 25 * n * n_docs // n_terms for n in sizes])
@@ -187,28 +210,48 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         row[order] = np.arange(n_different)
         tree = ImpactTree.build(row[term], document, impacts(times, damping[document]))
         ordered = b" ".join(encoded.dictionary.take(pa.array(order)).to_pylist())
-        values = [len(doc_ids), np.array(doc_ids, "<i8").tobytes(), ordered, holders[order].astype("<u4").tobytes(), *tree.pack()]
-        names = [column.split()[0] for column in INDEX.split(", ")]
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names)
+        about = {"doc_ids": np.array(doc_ids, "<i8"), "terms": np.frombuffer(ordered, np.uint8), "holders": holders[order].astype("<u4")}
+        return about | tree.pack()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, sizes, words = [], [], []
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if found := terms(text.as_py()):
-                    doc_ids.append(doc)
-                    sizes.append(len(found))
-                    words += found
-                if len(words) >= TREE_TERMS:
-                    yield packed(doc_ids, sizes, words)
-                    doc_ids, sizes, words = [], [], []
-        if words:
-            yield packed(doc_ids, sizes, words)
+        store, path = fs.FileSystem.from_uri(folder)
+        store.create_dir(path)
+        name = f"trees-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.npz"
+        doc_ids, sizes, words, trees = [], [], [], []
+        with store.open_output_stream(f"{path}/{name}") as file, zipfile.ZipFile(file, "w") as archive:
+
+            def close() -> None:
+                for part, values in packed(doc_ids, sizes, words).items():
+                    with archive.open(f"{len(trees)}/{part}.npy", "w", force_zip64=True) as out:
+                        np.lib.format.write_array(out, values)
+                trees.append(len(doc_ids))
+
+            for batch in batches:
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    if found := terms(text.as_py()):
+                        doc_ids.append(doc)
+                        sizes.append(len(found))
+                        words += found
+                    if len(words) >= TREE_TERMS:
+                        close()
+                        doc_ids, sizes, words = [], [], []
+            if words:
+                close()
+        columns = [pa.array([f"{folder}/{name}"] * len(trees), pa.string()), pa.array(range(len(trees)), pa.int32()), pa.array(trees, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["path", "tree", "n_docs"])
 
     return materialize(rows.mapInArrow(build, INDEX), "search-index")
 
 
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Callable[[str], np.ndarray]]:
+    """The listed trees one by one; a part of one is only read when it is asked for."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            store, path = fs.FileSystem.from_uri(row["path"])
+            with store.open_input_file(path) as file, np.load(file) as parts:
+                yield lambda name, parts=parts, tree=row["tree"]: parts[f"{tree}/{name}"]
+
+
 def _item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, int | None, Counter]]]:
     """A number, the id and the terms of each different item, in blocks that a task can hold."""
     block, size = [], 0
@@ -231,42 +274,42 @@ def search(index: DataFrame, items: DataFrame, k: int = 20, item_col: str = "ite
     empty texts find nothing.  A large set of items is searched for in blocks,
     with one pass over the index for each.
     """
-    n_docs = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
-    share = index.sparkSession.sparkContext.broadcast
+    n_docs, n_trees = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.count("*")).first()
+    context = index.sparkSession.sparkContext
+    n_tasks = min(n_trees, max(4 * context.defaultParallelism, n_trees // TREES_PER_TASK))
+    trees, share = index.repartition(max(1, n_tasks)), context.broadcast
 
     def find(block: list[tuple[int, int | None, Counter]]) -> DataFrame:
         asked = share({t for _, _, held in block for t in held})
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for held, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    known = [(t, c) for t, c in zip(held.split(), np.frombuffer(n, "<u4").tolist()) if t in asked.value]
-                    yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in known], kind) for c, kind in enumerate((pa.binary(), pa.int64()))], ["term", "n"])
+            for part in _trees(batches):
+                known = [(t, n) for t, n in zip(part("terms").tobytes().split(), part("holders").tolist()) if t in asked.value]
+                columns = zip(*known) if known else [()] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.binary(), pa.int64()))], ["term", "n"])
 
-        holders = index.select("terms", "holders").mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        holders = trees.mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
         weights = {bytes(r.term): term_weight(n_docs, r.n) for r in holders.collect()}
         wanted = share([(n, item, [(t, times * weights[t]) for t, times in held.items() if t in weights]) for n, item, held in block])
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = {n: [] for n, _, _ in wanted.value}  # of each item the best scores so far, with their documents
-            for batch in batches:
-                for k_row in range(batch.num_rows):
-                    part = {name: batch.column(name)[k_row].as_py() for name in batch.schema.names}
-                    row = {t: r for r, t in enumerate(part["terms"].split()) if t in asked.value}
-                    tree, doc_ids = ImpactTree.unpack(part["depth"], part["cells"], part["peaks"]), np.frombuffer(part["doc_ids"], "<i8")
-                    tree.open()
-                    for n, _, weighed in wanted.value:
-                        here = [(row[t], w) for t, w in weighed if t in row]
-                        if not here:
-                            continue
-                        least = -found[n][-1][0] if len(found[n]) == k else 1
-                        columns, scores = tree.best(*np.array(here, np.int64).T, k, max(1, least))
-                        found[n] = sorted([*found[n], *zip((-scores).tolist(), doc_ids[columns].tolist())])[:k]
+            for part in _trees(batches):
+                row = {t: r for r, t in enumerate(part("terms").tobytes().split()) if t in asked.value}
+                tree, doc_ids = ImpactTree.unpack(part("depth"), part("cells"), part("peaks")), part("doc_ids")
+                tree.open()
+                for n, _, weighed in wanted.value:
+                    here = [(row[t], w) for t, w in weighed if t in row]
+                    if not here:
+                        continue
+                    least = -found[n][-1][0] if len(found[n]) == k else 1
+                    columns, scores = tree.best(*np.array(here, np.int64).T, k, max(1, least))
+                    found[n] = sorted([*found[n], *zip((-scores).tolist(), doc_ids[columns].tolist())])[:k]
             rows = [(n, item, doc, -score) for n, item, _ in wanted.value for score, doc in found[n]]
             columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n", item_col, "doc_id", "score"])
 
-        return index.drop("n_docs", "holders").mapInArrow(best, f"n long, {item_col} long, doc_id long, score long")
+        return trees.mapInArrow(best, f"n long, {item_col} long, doc_id long, score long")
 
     found = reduce(DataFrame.union, map(find, _item_blocks(items, item_col, text_col)))
     rank = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("score"), "doc_id"))

@@ -75,7 +75,7 @@ def test_trees_give_the_best_columns_of_any_rows():
         grid = rng.integers(1, 50, (height, width)) * (rng.random((height, width)) < rng.choice([0.05, 0.4, 1]))
         grid[rng.integers(height), rng.integers(width)] = 7
         rows, columns = np.nonzero(grid)
-        tree = lexical_search.ImpactTree.unpack(*lexical_search.ImpactTree.build(rows, columns, grid[rows, columns]).pack())
+        tree = lexical_search.ImpactTree.unpack(**lexical_search.ImpactTree.build(rows, columns, grid[rows, columns]).pack())
         tree.open()
         asked, weights = rng.integers(0, height, 5), rng.integers(0, 9, 5)
         scores = (grid[asked] * weights[:, None]).sum(0)
