@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A split always falls before a space that a non-space follows.
 WORD_START = re.compile(r" (?=\S)")
 #: Kept in each Python worker: encoded words, and pairs of tokens with whether they stay apart.
-KEPT_WORDS, KEPT_PAIRS = 700_000, 400_000
+KEPT_WORDS, KEPT_PAIRS = 60_000, 120_000
 #: Bytes of a piece that are read before tokens are emitted.
 LOOKAHEAD = 256
 #: Ids that are decoded at a time.
@@ -237,6 +237,21 @@ def decode(ids: Column, path: str) -> Column:
     return text(ids)
 
 
+def encode_checked(text: Column, path: str) -> Column:
+    """A struct of ``token_ids``, as ``encode`` gives them, and ``restored``:
+    whether they decode to the text again.  One Python worker does both."""
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = codec(path)
+        for batch in texts:
+            ids = [np.array(bpe.encode(t or ""), np.int32) for t in batch]
+            restored = ["".join(bpe.decode(i)) == (t or "") for i, t in zip(ids, batch)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    return checked(text)
+
+
 def round_trip_digest(text: Column, path: str) -> Column:
     """Encode each text, decode its ids, and return digests of both.
 

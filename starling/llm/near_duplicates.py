@@ -33,7 +33,7 @@ COORDINATES = BANDS * ROWS
 #: Darts per text for which an empty coordinate is rare.
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
 #: Texts are signed together until they have so many words.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 #: Elements of a bucket's texts that are compared in one go, and what a short text counts at least.
 PACK_BYTES, LEAST_TEXT_BYTES = 65_536, 512
 #: Elements of the strays that meet a pack in one go.  They are compared one by one, so more of them fit.

@@ -53,6 +53,8 @@ def odd(spark):
 def test_byte_bpe_equals_the_library_and_decodes(odd):
     path = tokenizer_file(BYTE_BPE)
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.codec(path).ranks, special_tokens={})
+    checked = odd.select("text", bpe.encode_checked(F.col("text"), path).alias("c")).select("text", "c.*").collect()
+    assert all(r.restored and r.token_ids == library.encode_ordinary(r.text or "") for r in checked)
     encoded = odd.select("text", bpe.encode(F.col("text"), path).alias("ids"))
     for row in encoded.select("text", "ids", bpe.decode(F.col("ids"), path).alias("back")).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
