@@ -45,9 +45,8 @@ def pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to it again."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = spread(docs).withColumn("token_ids", bpe.encode(F.col("text"), path))
-    return encoded.withColumn("restored", bpe.decode(F.col("token_ids"), path) == F.coalesce("text", F.lit("")))
+    encoded = bpe.encode_checked(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return spread(docs).select("*", encoded.alias("encoded")).select(*docs.columns, "encoded.*")
 
 
 STAGES = [
