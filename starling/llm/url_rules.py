@@ -97,8 +97,8 @@ def judge_urls(
     """``id_col``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every URL.
 
     A listed rule decides where one fits.  Of the others, those whose host has a
-    word of ``unwanted`` are blocked, and so are those with what the blocked URLs
-    of both kinds have in common.  Null and malformed URLs have no
+    word of ``unwanted`` are blocked, and so are those with what such URLs have in
+    common.  Null and malformed URLs have no
     tokens and are allowed; repeated rows are judged alike.
     """
     urls = pages.select(F.col(id_col), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"))
@@ -106,7 +106,8 @@ def judge_urls(
     urls = urls.select("*", rule.alias("rule"), listed.alias("listed"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     suspect = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{w}") for w in unwanted]).cast("array<string>"))
     named = F.when(suspect, F.lit("block"))
-    labelled = urls.select("tokens", F.coalesce(F.col("listed") == "block", suspect).alias("blocked"))
+    # Listed rules decide paths of single sites, which says nothing about others.
+    labelled = urls.select("tokens", suspect.alias("blocked"))
     mined = mine_rules(labelled).select(F.col("tokens").alias("needs"), "key")
     # URLs of one site share their tokens, so each combination is looked up once.
     sets = urls.where("listed IS NULL").select("tokens").distinct()

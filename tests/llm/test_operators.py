@@ -242,6 +242,13 @@ def test_mined_rules_block_what_blocked_urls_share(spark):
     assert got[204].verdict == "block"
 
 
+def test_listed_rules_teach_nothing_about_other_sites(spark):
+    urls = [f"http://blog.site{'abcdefghij'[k % 10]}.com/de/{k}" for k in range(40)] + ["http://blog.other.net/de/1", "http://casino.net/"]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(df, {"com/de/": "block"}, ["casino"]).collect()}
+    assert got == {**{k: ("com/de/", "block") for k in range(40)}, 40: (None, "allow"), 41: (None, "block")}
+
+
 def test_rare_unwanted_sites_are_blocked_and_mined(spark):
     urls = [f"http://{'poker' if k < 6 else 'lucky'}-royal.com/{k}" for k in range(7)] + ["http://spam.net/"]
     urls += [f"http://good.site{'abcdefghij'[k % 10]}.com/p/{k}" for k in range(6000)]
