@@ -10,10 +10,10 @@ or split when skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.session import materialize
+from starling.session import materialize, remove_made, work_path, write_table
 
 USER, ITEM, RATING, TIME = "reviewerID", "asin", "overall", "unixReviewTime"
 
@@ -33,6 +33,25 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     return newest.select(USER, ITEM, f"newest.{RATING}", f"newest.{TIME}")
 
 
+def rating_timeline(reviews: DataFrame) -> DataFrame:
+    """How each product's ratings stood after every time at which it got one:
+    ``(asin, unixReviewTime, n_raters, mean)``, each reviewer's latest rating by then.
+
+    A rating adds a reviewer, or moves the sum by its difference from the one it
+    replaces.  These changes are summed per product and time before they are
+    accumulated, so a product's window holds one row per time, however many
+    reviews it has.
+    """
+    rated = reviews.where(F.col(RATING).isNotNull())
+    standing = rated.groupBy(ITEM, USER, TIME).agg(F.max(RATING).alias("r"))
+    before = F.lag("r").over(Window.partitionBy(ITEM, USER).orderBy(TIME))
+    changes = standing.select(ITEM, TIME, before.isNull().cast("long").alias("new"), (F.col("r") - F.coalesce(before, F.lit(0.0))).alias("change"))
+    by_time = changes.groupBy(ITEM, TIME).agg(F.sum("new").alias("new"), F.sum("change").alias("change"))
+    so_far = Window.partitionBy(ITEM).orderBy(TIME)
+    n_raters = F.sum("new").over(so_far)
+    return by_time.select(ITEM, TIME, n_raters.alias("n_raters"), (F.sum("change").over(so_far) / n_raters).alias("mean"))
+
+
 def stored_latest_ratings(reviews: DataFrame) -> DataFrame:
     """The latest ratings as a table in the shared folder, for jobs that read
     them more than once."""
@@ -79,14 +98,17 @@ def kcore_ratings(ratings: DataFrame, min_users: int = 25, min_items: int = 5) -
     Every round but the last removes ratings, so the rounds come to an end.
     Each round's result is written to a table in the shared folder, so the
     plan does not grow with the number of rounds and a lost executor only
-    recomputes the current round.
+    recomputes the current round.  The table of the round before is deleted then.
     """
-    current = materialize(ratings, "kcore-round")
+    spark = ratings.sparkSession
+    path = work_path(spark, "kcore-round")
+    current = write_table(ratings, path)
     size = current.count()
     while True:
-        nxt = materialize(filter_user_support(filter_item_support(current, min_users), min_items), "kcore-round")
-        new_size = nxt.count()
-        current = nxt
+        next_path = work_path(spark, "kcore-round")
+        current = write_table(filter_user_support(filter_item_support(current, min_users), min_items), next_path)
+        remove_made(spark, path)
+        path, new_size = next_path, current.count()
         if new_size == size:
             return current
         size = new_size
@@ -179,8 +201,6 @@ def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
 
 
 def _by_pid_unbounded():
-    from pyspark.sql import Window
-
     # One row per partition: ordering this tiny table in one task is cheap.
     return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -33,6 +33,11 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_ratings(read_ratings(spark, data_dir))
 
 
+def product_rating_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of raters and mean rating of each product after every day with reviews."""
+    return R.rating_timeline(read_ratings(spark, data_dir))
+
+
 def filter_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ratings of products with at least 25 reviewers."""
     latest = R.stored_latest_ratings(read_ratings(spark, data_dir)).select(R.USER, R.ITEM, R.RATING)
@@ -293,3 +298,11 @@ RECOMMEND_ALL_ITEMS_SQL = f"WITH {_ALL_CHAIN} SELECT asin, reviewerID, predictio
 ITEM_SUPPORT_SQL = """
 SELECT asin, count(DISTINCT reviewerID) AS n_raters FROM product_reviews WHERE overall IS NOT NULL GROUP BY asin
 """
+PRODUCT_RATING_TIMELINE_SQL = """
+WITH rated AS (SELECT * FROM product_reviews WHERE overall IS NOT NULL),
+times AS (SELECT DISTINCT asin, unixReviewTime AS t FROM rated),
+standing AS (
+  SELECT times.asin, t, reviewerID, arg_max(overall, (unixReviewTime, overall)) AS r
+  FROM times JOIN rated ON rated.asin = times.asin AND unixReviewTime <= t GROUP BY ALL)
+SELECT asin, t AS unixReviewTime, count(*) AS n_raters, avg(r) AS mean FROM standing GROUP BY ALL
+"""
