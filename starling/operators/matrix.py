@@ -33,11 +33,20 @@ def matrix_cross_product(rows: DataFrame, values: str = "vals", label: str = "ma
         F.transform(values, lambda v, j: F.struct(j.alias("j"), v.alias("v"))),
         lambda e: e["v"].isNotNull() & (e["v"] != F.lit(0.0)),
     )
+    return entry_products(rows.select(F.col(label).alias("matrix_label"), entries.alias("entries")), ["matrix_label"])
+
+
+def entry_products(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Products of all pairs of entries of each row, summed over the rows of equal
+    ``keys``: ``(keys..., j, k, value)``, in both orders.
+
+    ``rows`` has the keys and ``entries``, an array of ``(j, v)`` with no ``j`` twice.
+    """
     # explode_outer and the null filter keep the entries from being computed once per pair.
-    held = rows.select(F.col(label).alias("matrix_label"), entries.alias("_row"))
-    left = held.select("matrix_label", "_row", F.posexplode_outer("_row").alias("_at", "a")).where(F.col("a").isNotNull())
-    rest = F.slice("_row", F.col("_at") + 1, F.size("_row"))
-    pairs = left.select("matrix_label", "a", F.explode_outer(rest).alias("b"))
-    half = pairs.groupBy("matrix_label", F.col("a.j").alias("j"), F.col("b.j").alias("k")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("value"))
+    left = rows.select(*keys, "entries", F.posexplode_outer("entries").alias("_at", "a")).where(F.col("a").isNotNull())
+    rest = F.slice("entries", F.col("_at") + 1, F.size("entries"))
+    pairs = left.select(*keys, "a", F.explode_outer(rest).alias("b"))
+    j, k = F.least("a.j", "b.j"), F.greatest("a.j", "b.j")
+    half = pairs.groupBy(*keys, j.alias("j"), k.alias("k")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("value"))
     places = F.array_distinct(F.array(F.struct("j", "k"), F.struct(F.col("k").alias("j"), F.col("j").alias("k"))))
-    return half.select("matrix_label", F.inline(places), "value")
+    return half.select(*keys, F.inline(places), "value")
