@@ -7,6 +7,7 @@ rate is 2% with seed 42 and bucket 0 unless a job says otherwise.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,27 +69,43 @@ def sample_reviews_by_reviewer(spark: SparkSession, data_dir: str, out_path: str
     return write_table(sample, out_path or work_path(spark, "review-sample"))
 
 
-def compare_samplers(df: DataFrame, key: str, value: str, percents=(0.02, 0.005), seed: int = SEED) -> DataFrame:
-    """Both samplers at each rate, side by side, with wall time per run.
+def time_samplers(
+    read: Callable[[], DataFrame], key: str, value: str, percents: Sequence[float] = (0.02, 0.005), seed: int = SEED
+) -> DataFrame:
+    """Run both samplers at each rate, one after the other, on a table that ``read``
+    opens anew for each run, and write the results to a table.
 
-    Returns ``(method, percent, n, mean, std)``; the wall-clock seconds of each
-    run go to a side table written next to the results (``seconds`` column),
-    because timing needs each sampler to run on its own.
+    Returns it: ``(method, percent, n, mean, std, seconds)``.  ``seconds`` is the
+    wall-clock time from opening the table until its statistics are known.
     """
-    spark = df.sparkSession
     rows = []
     for percent in percents:
         for method in ("exact", "hash"):
             start = time.perf_counter()
+            df = read()
             if method == "exact":
                 result = SM.sample_stats_exact(df, key, value, percent, seed)
             else:
                 result = SM.sample_stats_hash(df, key, value, percent, seed, BUCKET)
             r = result.collect()[0]
             rows.append((method, float(percent), int(r["n"]), r["mean"], r["std"], time.perf_counter() - start))
+    spark = df.sparkSession
     schema = "method string, percent double, n bigint, mean double, std double, seconds double"
-    timed = write_table(spark.createDataFrame(rows, schema), work_path(spark, "sampler-timings"))
-    return timed.select("method", "percent", "n", "mean", "std")
+    return write_table(spark.createDataFrame(rows, schema), work_path(spark, "sampler-timings"))
+
+
+def compare_samplers(df: DataFrame, key: str, value: str, percents=(0.02, 0.005), seed: int = SEED) -> DataFrame:
+    """Both samplers at each rate, side by side: ``(method, percent, n, mean, std)``.
+
+    The stored table that this reads also has the seconds of each run.
+    """
+    return time_samplers(lambda: df, key, value, percents, seed).select("method", "percent", "n", "mean", "std")
+
+
+def sampler_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that each sampler takes at 2% and 0.5% on the account key, and the rows it sampled."""
+    timed = time_samplers(lambda: read_transactions(spark, data_dir), "user_id", "amount")
+    return timed.select("method", "percent", "n", "seconds")
 
 
 def sampler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +113,6 @@ def sampler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_samplers(read_transactions(spark, data_dir), "user_id", "amount")
 
 
-
 # DuckDB statements stating what the sampling jobs return, over the tables
 # registered as views under their own names.
 
