@@ -47,6 +47,11 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
+    # Country and check digits, then groups of four; how long it is depends on the country.
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?(?=[A-Z]*\d)[A-Z\d]{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    "national id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    # Keys of online services: what they open, then random characters.
+    "service key": r"(?<![\p{L}\p{N}_-])(?:[a-z]{2,10}_){1,2}(?=[A-Za-z]*\d)[A-Za-z\d]{16,}+(?![\p{L}\p{N}_])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ -])?\(?\d{3}\)?[ -]\d{3}[ -]\d{4}(?!\d)",
     # With a country code, digits may be grouped in any way.
     "international phone": r"(?<![\p{L}\d+])(?:\+|00 ?(?=[1-9]\d{0,2}[ ./(-]))(?:[ ./()-]{0,3}\d){8,15}(?!\d)",
@@ -98,7 +103,8 @@ def surrogate(entity: str, key: str) -> str:
     """SQL for the surrogate of the SQL expression ``entity`` under a secret ``key``.
 
     An email keeps its top-level domain and reserved example domains, a phone
-    number a country code that is set apart, and a person the title.  A last name maps alike
+    number a country code that is set apart, an account number its country, a
+    service key what stands before its random part, and a person the title.  A last name maps alike
     with and without a first name.  A very short name can map to itself.
     """
     key = _literal(key)
@@ -115,6 +121,9 @@ def surrogate(entity: str, key: str) -> str:
         transform(array(substring_index({entity}, '@', -1)), d -> {domain})[0])
       WHEN {entity} RLIKE '^[0-9]+([.][0-9]+){{3}}$' THEN {_permuted(entity, "'ip'", key)}
       WHEN {entity} RLIKE '^[0-9A-Fa-f]{{32,}}$' THEN {_permuted(entity, secret, key)}
+      WHEN {entity} RLIKE '^[A-Z]{{2}}[0-9]{{2}}' THEN concat(left({entity}, 2), {_permuted(f"substr({entity}, 3)", "'number'", key)})
+      WHEN {entity} RLIKE '^[a-z]+_' THEN concat(regexp_extract({entity}, '^(?:[a-z]+_)+', 0),
+        {_permuted(f"regexp_replace({entity}, '^(?:[a-z]+_)+', '')", "'number'", key)})
       WHEN {entity} RLIKE '^[+][0-9]{{1,3}}[ ./(-]' THEN concat(regexp_extract({entity}, '^[+][0-9]+', 0),
         {_permuted(f"regexp_replace({entity}, '^[+][0-9]+', '')", "'phone'", key)})
       WHEN {entity} RLIKE '^[+0-9(]' THEN {_permuted(entity, "'number'", key)}
