@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 #: Folders that this process has made.  It removes no others.
 _made: set[str] = set()
+#: Tables that :func:`materialize` has written inside the current :func:`passing_tables` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -97,4 +101,23 @@ def materialize(df, name: str):
     is cut there, retries restart from stored data, and (unlike an RDD
     checkpoint without caching) the input is computed only once.
     """
-    return write_table(df, work_path(df.sparkSession, name))
+    path = work_path(df.sparkSession, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    return write_table(df, path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession):
+    """Delete, on leaving the block, the tables that :func:`materialize` wrote inside it.
+
+    For jobs that write their results themselves and whose intermediate data
+    must not stay.  Nothing computed lazily from those tables works afterwards.
+    """
+    token = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in _passing.get():
+            remove_made(spark, path)
+        _passing.reset(token)
