@@ -32,13 +32,14 @@ BOILERPLATE = [
 ]
 LONGEST_NOTICE = 200
 
-#: A line passes if none of these holds for it.
-LINE_RULES = {
-    # Menus and breadcrumbs: short entries between separators.
-    "navigation": r"(?:[|»›•·][^|»›•·]{0,40}){3}",
-    # Punctuation in excess: every few words a run of marks that end no sentence.
-    "punctuation": r"(?:(?:[#*$%&]{2,}|[!?]{2,})\s+\S+?){3}",
-}
+#: Separators of menus and breadcrumbs; ``>`` is one between blanks only, as in "Home > News".
+SEPARATORS = "|»›•·"
+#: A line is navigation if it has two separators or more, and no more words than this for each entry between them.
+WORDS_PER_ENTRY = 4
+#: A word that ends in a run of marks which end no sentence; two asterisks only end bold text.
+MARKED_WORD = r"(?<=[^\s#*$%&!?])(?:[#$%&]{2,}|[#*$%&]{3,}|[!?]{2,})(?!\S)"
+#: A line has punctuation in excess if two of its words or more are marked, and at least one in this many.
+WORDS_PER_MARK = 6
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -92,12 +93,19 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, a notice, or breaks the rules of punctuation."""
+    """Whether a line is navigation, a notice, or breaks the rules of punctuation.
+
+    Separators and marks are judged by their share of the line, so a short menu
+    fails and a long text with a few of them passes.
+    """
     notice = (F.length(line) <= LONGEST_NOTICE) & F.lower(line).rlike("|".join(BOILERPLATE))
-    fails = notice
-    for pattern in LINE_RULES.values():
-        fails = fails | line.rlike(pattern)
-    return fails
+    # Each replacement is one character shorter.
+    pointers = F.length(line) - F.length(F.replace(line, F.lit(" > "), F.lit("  ")))
+    separators = _count_of(line, SEPARATORS) + pointers
+    words = F.regexp_count(line, F.lit(rf"[^\s>{SEPARATORS}]+"))
+    navigation = (separators >= 2) & (words <= WORDS_PER_ENTRY * (separators + 1))
+    marked = F.regexp_count(line, F.lit(MARKED_WORD))
+    return notice | navigation | ((marked >= 2) & (WORDS_PER_MARK * marked >= words))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", out: str = "clean_text") -> DataFrame:

@@ -66,26 +66,39 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     ``labelled`` has ``tokens`` and the boolean ``blocked``; null labels are left
     out.  ``support`` is a share of the blocked URLs, so it does not matter how
     rare those are.  ``key`` is the rule's rarest token, under which it is indexed.
-    A token that is a rule alone is in no longer one, which would add nothing.
+    No rule contains another one, which would add nothing.
+
+    Tokens that occur in exactly the same blocked URLs are mined as one item, so
+    sites that share many words give one rule and not one for every subset.
     """
     sets = labelled.where("blocked IS NOT NULL").groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
     sets = materialize(sets, "url-sets")
     total = sets.agg(F.coalesce(F.sum("n_blocked"), F.lit(0))).first()[0]
     least = max(LEAST_URLS, math.ceil(min_support * total))
-    single = sets.select(F.explode("tokens").alias("token"), "n", "n_blocked").groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
-    single = materialize(single, "url-tokens")
-    alone = single.where((F.col("n_blocked") >= least) & (F.col("n_blocked") >= min_confidence * F.col("n")))
+    # Where a token occurs among blocked URLs: two hashes that do not depend on their order.
+    where = [F.bit_xor(F.when(F.col("n_blocked") > 0, F.xxhash64(F.lit(seed), "tokens"))).alias(f"where{seed}") for seed in (1, 2)]
+    counts = [F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked")]
+    single = sets.select(F.explode("tokens").alias("token"), "*").groupBy("token").agg(*counts, *where)
+    single = materialize(single.where(F.col("n_blocked") >= least), "url-tokens")
+    confident = F.col("n_blocked") >= min_confidence * F.col("n")
+    alone = single.where(confident)
     # The least support bounds how many these are.
-    others = F.array_except("tokens", alone.agg(F.collect_set("token")).scalar())
-    baskets = labelled.where("blocked").select(others.alias("items"))
+    items = single.where(~confident).groupBy("where1", "where2", "n_blocked").agg(F.min("token").alias("item"), F.collect_set("token").alias("members"))
+    items = materialize(items.select("item", "members"), "url-items")
+    baskets = labelled.where("blocked").select(F.array_intersect("tokens", items.agg(F.collect_set("item")).scalar()).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(total, 1))).fit(baskets)
-    found = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
-    found = materialize(found.select(F.sort_array("items").alias("needs"), F.col("freq").alias("n_blocked")), "url-combinations")
-    keys = found.select("needs", F.explode("needs").alias("token")).join(single.select("token", "n"), "token")
-    found = found.join(keys.groupBy("needs").agg(F.min_by("token", F.struct("n", "token")).alias("key")), "needs")
+    found = model.freqItemsets.where(F.col("freq") >= least).select("items", F.col("freq").alias("n_blocked"), F.explode("items").alias("item"))
+    members = found.join(items, "item").select("items", "n_blocked", F.explode("members").alias("token")).join(single.select("token", "n"), "token")
+    found = members.groupBy("items", "n_blocked").agg(F.sort_array(F.collect_set("token")).alias("needs"), F.min_by("token", F.struct("n", "token")).alias("key"))
+    found = materialize(found.where(F.size("needs") > 1).drop("items"), "url-combinations")
     # In how many URLs each combination occurs, blocked or not.
     held = sets.select("tokens", "n", F.explode("tokens").alias("key")).join(found, "key").where(F.size(F.array_except("needs", "tokens")) == 0)
-    together = held.groupBy("needs", "key", "n_blocked").agg(F.sum("n").alias("n")).where(F.col("n_blocked") >= min_confidence * F.col("n"))
+    together = held.groupBy("needs", "key", "n_blocked").agg(F.sum("n").alias("n")).where(confident)
+    together = materialize(together, "url-sure-combinations")
+    shorter = together.select(F.col("needs").alias("part"), "key")
+    covered = together.select("needs", F.explode("needs").alias("key")).join(shorter, "key")
+    covered = covered.where((F.size("part") < F.size("needs")) & (F.size(F.array_except("part", "needs")) == 0))
+    together = together.join(covered.select("needs"), "needs", "left_anti")
     rules = alone.select(F.array("token").alias("tokens"), F.col("token").alias("key"), "n_blocked", "n").union(together.select("needs", "key", "n_blocked", "n"))
     share = (F.col("n_blocked") / F.lit(max(total, 1))).alias("support")
     return materialize(rules.select("tokens", "key", (F.col("n_blocked") / F.col("n")).alias("confidence"), share), "url-rules")
