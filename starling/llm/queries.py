@@ -105,7 +105,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return surrogates.replace_personal_data(docs, SURROGATE_KEY).select(
+    return surrogates.replace_distinctly(docs, SURROGATE_KEY).select(
         "doc_id", "text", F.size("entities").cast("long").alias("n_replaced")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.common import computed_once
+from starling.session import materialize
 
 #: Characters that may stand for each other.
 CLASSES = [
@@ -37,10 +38,13 @@ FIRST_NAMES = [
     ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"],
 ]
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle", "Señor", "Señora", "Г-н", "Г-жа"]
+#: What people write before their own or an author's name, in the languages of the titles.
+INTRODUCTIONS = ["y name is", "ritten by", "igned by", "ch heiße", "ein Name ist", "e m'appelle", "e llamo", "еня зовут"]
 #: Digits of a secret, by how its letters are written.
 SECRET_DIGITS = {"secret": "0123456789abcdef", "upper secret": "0123456789ABCDEF", "mixed secret": "0123456789abcdefABCDEF"}
 
 _TITLE, _FIRST = "|".join(TITLES), "|".join(name for names in FIRST_NAMES for name in names)
+_INTRODUCED = rf"(?<=(?:{'|'.join(INTRODUCTIONS)}) )"
 _NAME = r"(?:\p{Lu}\. )*\p{Lu}[\p{L}'-]+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is found, by kind.  No pattern has a group, and none can start inside a word.
@@ -60,11 +64,11 @@ PATTERNS = {
     "paired phone": r"(?<![\d+.,/-])0[1-9](?:[ .-]\d\d){4}(?![\d]|[.-]\d)",
     "area phone": r"(?<![\d+.,/-])\(?0[1-9]\d{1,4}\)?(?: ?[/-] ?| )(?:\d{5,8}|\d{3,4}(?:[ -]\d{2,4}){1,3})(?!\d)",
     "secret": r"(?<=[\"'=:\s])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:(?:{_TITLE})\.? )+{_NAME}(?: {_NAME})?|(?:{_FIRST}) {_NAME})",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:(?:{_TITLE})\.? )+{_NAME}(?: {_NAME})?|(?:{_FIRST}) {_NAME}|{_INTRODUCED}{_NAME} {_NAME})",
 }
 ANY = "|".join(PATTERNS.values())
 #: Cheap to find, and part of everything above.
-HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}|{_FIRST})[. ]"
+HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}|{_FIRST})[. ]|{_INTRODUCED}(?=\p{{Lu}})"
 
 
 def _literal(text: str) -> str:
@@ -99,6 +103,16 @@ def _permuted(value: str, kind: str, key: str) -> str:
         halves -> array_join(concat(halves.a, halves.b), IF(kind = 'ip', '.', ''))))[0])[0]"""
 
 
+def _permuted_outside(value: str, kind: str, key: str, reserved: str) -> str:
+    """SQL: the same permutation, but never onto a ``y`` for which ``reserved`` holds.
+
+    Such a result is permuted on until it leaves the reserved values.  That keeps
+    different values apart, as long as none of the reserved ones gets here itself.
+    """
+    steps = sum(map(len, FIRST_NAMES))
+    return f"aggregate(sequence(0, {steps}), {value}, (y, turn) -> IF(turn = 0 OR {reserved}, {_permuted('y', kind, key)}, y))"
+
+
 def surrogate(entity: str, key: str) -> str:
     """SQL for the surrogate of the SQL expression ``entity`` under a secret ``key``.
 
@@ -112,10 +126,10 @@ def surrogate(entity: str, key: str) -> str:
     name = f"""coalesce(
       get(transform(filter({names}, l -> array_contains(l, w)), l -> element_at(l, CAST(
         (array_position(l, w) + CAST(conv(substr(sha2(concat({key}, l[0]), 256), 1, 6), 16, 10) AS INT) % (size(l) - 1)) % size(l) + 1 AS INT))), 0),
-      {_permuted('w', "'person'", key)})"""
+      {_permuted_outside('w', "'person'", key, f"array_contains(flatten({names}), y)")})"""
     secret = f"CASE WHEN NOT {entity} RLIKE '[A-F]' THEN 'secret' WHEN {entity} RLIKE '[a-f]' THEN 'mixed secret' ELSE 'upper secret' END"
     title = "^(?:" + "|".join(TITLES) + r")\.?$"
-    domain = f"IF(d RLIKE '(^|[.])example[.][a-z]+$', d, concat({_permuted(r"regexp_extract(d, '^(.*)[.]', 1)", "'email'", key)}, '.', substring_index(d, '.', -1)))"
+    domain = f"IF(d RLIKE '(^|[.])example[.][a-z]+$', d, concat({_permuted_outside(r"regexp_extract(d, '^(.*)[.]', 1)", "'email'", key, "y RLIKE '(^|[.])example$'")}, '.', substring_index(d, '.', -1)))"
     return f"""CASE
       WHEN {entity} LIKE '%@%' THEN concat({_permuted(f"substring_index({entity}, '@', 1)", "'email'", key)}, '@',
         transform(array(substring_index({entity}, '@', -1)), d -> {domain})[0])
@@ -147,6 +161,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     return docs.withColumn(text_col, F.when(F.size("entities") > 0, replaced).otherwise(text))
 
 
+def replace_distinctly(docs: DataFrame, key: str, text_col: str = "text", keys: int = 3) -> DataFrame:
+    """:func:`replace_personal_data`, written to a table and checked: no surrogate stands for two originals.
+
+    If one does, all texts are replaced anew under a key derived from ``key``.
+    After ``keys`` of them the job fails.
+    """
+    for turn in range(keys):
+        done = materialize(replace_personal_data(docs, key + "'" * turn, text_col), "pseudonymous")
+        if collisions(done).isEmpty():
+            return done
+    raise RuntimeError(f"different personal data got the same surrogates under each of {keys} keys")
+
+
 def collisions(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for several originals, over all documents: ``surrogate``, ``originals``.
 
