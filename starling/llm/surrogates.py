@@ -68,7 +68,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Cheap to find, and part of everything above.
-HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}|{_FIRST})[. ]|{_INTRODUCED}(?=\p{{Lu}})"
+HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{_TITLE}|{_FIRST})[. ]|{_INTRODUCED})"
 
 
 def _literal(text: str) -> str:
