@@ -38,6 +38,8 @@ SEPARATORS = "|»›•·"
 WORDS_PER_ENTRY = 4
 #: A word that ends in a run of marks which end no sentence; two asterisks only end bold text.
 MARKED_WORD = r"(?<=[^\s#*$%&!?])(?:[#$%&]{2,}|[#*$%&]{3,}|[!?]{2,})(?!\S)"
+#: What every line of these two kinds has; cheap to find, and most lines have none of it.
+HINT = rf"[{SEPARATORS}]| > |[#*$%&!?]{{2}}"
 #: A line has punctuation in excess if two of its words or more are marked, and at least one in this many.
 WORDS_PER_MARK = 6
 
@@ -105,7 +107,8 @@ def line_fails(line: Column) -> Column:
     words = F.regexp_count(line, F.lit(rf"[^\s>{SEPARATORS}]+"))
     navigation = (separators >= 2) & (words <= WORDS_PER_ENTRY * (separators + 1))
     marked = F.regexp_count(line, F.lit(MARKED_WORD))
-    return notice | navigation | ((marked >= 2) & (WORDS_PER_MARK * marked >= words))
+    excess = (marked >= 2) & (WORDS_PER_MARK * marked >= words)
+    return notice | (line.rlike(HINT) & (navigation | excess))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", out: str = "clean_text") -> DataFrame:
