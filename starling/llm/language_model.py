@@ -6,13 +6,13 @@ power of two.  It takes a few bits per n-gram, whatever the n-gram is, so all
 workers can hold it.  A wrong yes is possible, a wrong no is not.
 
 The filter grows with the corpus.  Up to a bound it is sent to all workers; beyond
-that its segments stay where they are, and every n-gram that the texts ask about is
-sent to the segment that knows it.  The answers are the same.
+that every part of the corpus sends its n-grams, once, to the segments of the filter.
+A segment learns from them and answers at once.  The answers are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,9 @@ PRIOR = 20.0
 #: Added to each count, that of unseen words included.
 SMOOTHING = 0.1
 #: Documents that are scored together, and their bytes where the filter is not shared.
-TEXTS_AT_ONCE, PART_BYTES = 500, 1 << 20
+TEXTS_AT_ONCE, PART_BYTES = 500, 1 << 23
+#: Documents whose n-grams are counted together.
+TEXTS_COUNTED = 2500
 
 START, END = np.uint64(1), np.uint64(2)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -56,6 +58,9 @@ def pairs(words: np.ndarray) -> np.ndarray:
 class LogFrequencyFilter:
     """``words`` is an array of 64-bit words in ``segments`` equal parts."""
 
+    #: The middle of the range of counts for each number of yeses.
+    MIDDLES = np.append(0.0, 1.5 * 2.0 ** np.arange(63) - 0.5)
+
     def __init__(self, words: np.ndarray, segments: int = 1):
         self.words, self.segments = words, segments
 
@@ -84,19 +89,23 @@ class LogFrequencyFilter:
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the range that each gram's count lies in; 0 if it was not seen."""
+        return self.MIDDLES[self.levels(grams)]
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How often the answer is yes for each gram."""
         size = len(self.words) // self.segments
-        found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+        found, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
         base = self.segment(grams, self.segments) * size
         while len(left) and level < 63:
             at, bits = self.probe(grams[left], level, size)
             left = left[self.words[base[left] + at] & bits == bits]
-            found[left] = 1.5 * 2.0**level - 0.5
             level += 1
+            found[left] = level
         return found
 
 
-def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np.ndarray], segments: int = 1) -> DataFrame:
-    """``segment``, ``gram`` and ``n``, summed over all documents.
+def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``gram`` (a word's hash) and ``n``, summed over all documents.
 
     Each batch is counted before the shuffle, so a word that stands everywhere
     arrives once per batch.
@@ -104,12 +113,11 @@ def gram_counts(docs: DataFrame, text_col: str, grams: Callable[[np.ndarray], np
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [grams(tokens(t)) for t in batch.column(0).to_pylist()]
+            found = [tokens(t) for t in batch.column(0).to_pylist()]
             values, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
-            columns = [LogFrequencyFilter.segment(values, segments).astype(np.int32), values.view(np.int64), n.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
-    return docs.select(text_col).mapInArrow(count, "segment int, gram long, n long")
+    return docs.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def filter_words(n_tokens: int) -> int:
@@ -117,79 +125,146 @@ def filter_words(n_tokens: int) -> int:
     return 1 << max(10, (n_tokens // TOKENS_PER_WORD).bit_length())
 
 
-def words_and_pairs(words: np.ndarray) -> np.ndarray:
-    """The n-grams of a text that the model counts."""
-    return np.concatenate([mix(words), pairs(words)])
-
-
-def build_filter(docs: DataFrame, text_col: str, n_words: int) -> DataFrame:
-    """Count words and pairs of ``docs`` and store them: the ``words`` of each ``segment``
-    of a filter of ``n_words`` in all, one segment per task at a time."""
-    segments = filter_segments(n_words)
-    size = n_words // segments
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, LogFrequencyFilter] = {}
-        for batch in batches:
-            segment, gram, n = (c.to_numpy() for c in batch.columns)
-            order = np.argsort(segment, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1) if len(order) else []:
-                part = held.setdefault(int(segment[rows[0]]), LogFrequencyFilter(np.zeros(size, np.uint64)))
-                part.add(gram[rows].view(np.uint64), n[rows], size)
-        for k, part in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.words.tobytes()])], ["segment", "words"])
-
-    counted = gram_counts(docs, text_col, words_and_pairs, segments)
-    # All rows of a segment are in one partition, so the sum needs no other shuffle.
-    summed = counted.repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
-    return summed.mapInArrow(store, "segment int, words binary")
-
-
 def filter_segments(n_words: int) -> int:
     return max(SEGMENTS, n_words // SEGMENT_WORDS)
 
 
-def counts_by_part(texts: DataFrame, stored: DataFrame, n_words: int) -> DataFrame:
-    """``part``, ``gram`` and ``n``: what the ``stored`` filter answers to the n-grams of each part of ``texts``.
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones, and so on.
 
-    Each batch asks once for an n-gram, and each different one is probed once.
-    N-grams that were not seen are left out.
+    The upper bytes of sorted or small numbers are mostly equal, so that they
+    take next to no room once compressed.
     """
-    segments = filter_segments(n_words)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, found = batch.column(0).to_numpy(), [words_and_pairs(tokens(t)) for t in batch.column(1).to_pylist()]
-            for k in np.unique(part):
-                grams = np.unique(np.concatenate([found[i] for i in np.flatnonzero(part == k)]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), k)), pa.array(grams.view(np.int64))], ["part", "gram"])
-
-    def probe(grams: pa.Table, segment: pa.Table) -> pa.Table:
-        gram = grams["gram"].to_numpy()
-        words = segment["words"].to_pylist()
-        n = LogFrequencyFilter(np.frombuffer(words[0], np.uint64)).count(gram.view(np.uint64)) if words else np.zeros(len(gram))
-        return pa.table({"gram": gram[n > 0], "n": n[n > 0]})
-
-    asked = materialize(texts.select("part", "text").mapInArrow(ask, "part long, gram long"), "asked-grams")
-    segment = F.expr(f"CAST(shiftrightunsigned(shiftrightunsigned(gram, 32) * {segments}L, 32) AS INT)")
-    different = asked.select("gram").distinct().withColumn("segment", segment)
-    known = different.groupBy("segment").cogroup(stored.groupBy("segment")).applyInArrow(probe, "gram long, n double")
-    return asked.join(known, "gram").select("part", "gram", "n")
-
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+GRAMS_SCHEMA = "part long, segment int, n_words int, grams binary, counts binary"
+
+
+def packed_grams(part: int, texts: list[np.ndarray], learns: np.ndarray, segments: int) -> pa.RecordBatch:
+    """For every segment of the filter the different words, then the different pairs, of
+    some texts (as :func:`tokens`), and how often those that are learned from hold each."""
+    columns: list[list[np.ndarray]] = []
+    for grams in (mix, pairs):
+        learned, others = ([grams(t) for t, yes in zip(texts, learns) if yes == want] for want in (True, False))
+        known, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *learned]), return_counts=True)
+        values = np.union1d(known, np.concatenate(others)) if others else known
+        counts = np.zeros(len(values), np.int64)
+        counts[np.searchsorted(values, known)] = n
+        # Segments follow each other as the grams do.
+        ends = np.searchsorted(LogFrequencyFilter.segment(values, segments), np.arange(1, segments))
+        columns += [np.split(values, ends), np.split(counts, ends)]
+    words, word_n, two, two_n = columns
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(segments, part)),
+            pa.array(np.arange(segments, dtype=np.int32)),
+            pa.array(np.array([len(w) for w in words], np.int32)),
+            pa.array([pack(np.concatenate(both)) for both in zip(words, two)], pa.binary()),
+            pa.array([pack(np.concatenate(both)) for both in zip(word_n, two_n)], pa.binary()),
+        ],
+        ["part", "segment", "n_words", "grams", "counts"],
+    )
 
-def looked_up(counted: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """Answers like ``LogFrequencyFilter.count``, from a table of its answers."""
-    grams = counted["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    grams, n = grams[order], counted["n"].to_numpy()[order]
 
-    def count(asked: np.ndarray) -> np.ndarray:
-        if not len(grams):
-            return np.zeros(len(asked))
-        place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-        return np.where(grams[place] == asked, n[place], 0.0)
+def build_filter(grams: DataFrame, n_words: int, answer: bool = False) -> DataFrame:
+    """Store the words and pairs of ``grams`` (:func:`packed_grams`) in a filter of ``n_words``
+    in all, one segment at a time: the ``words`` of each ``segment``.
 
-    return count
+    With ``answer``, segments are not returned but asked about all their grams. Each row of
+    ``grams`` gets its ``answers``: :meth:`LogFrequencyFilter.levels` of pairs, exact counts of
+    words, and the negative levels of unknown words. ``vocabulary`` is the number of different words that the segment has learned.
+    """
+    size = n_words // filter_segments(n_words)
+
+    def store(rows: pa.Table) -> pa.Table:
+        packed = [unpack(g) for g in rows["grams"].to_pylist()]
+        counts = np.concatenate([unpack(n) for n in rows["counts"].to_pylist()])
+        grams, place = np.unique(np.concatenate(packed), return_inverse=True)
+        n = np.bincount(place, counts, len(grams)).astype(np.int64)
+        part = LogFrequencyFilter(np.zeros(size, np.uint64))
+        part.add(grams[n > 0], n[n > 0], size)
+        if not answer:
+            return pa.table({"segment": rows["segment"][:1], "words": pa.array([part.words.tobytes()], pa.binary())})
+        is_word = np.concatenate([np.arange(len(p)) < k for p, k in zip(packed, rows["n_words"].to_pylist())])
+        levels = part.levels(grams)
+        answers = np.where(is_word, np.where(n > 0, n, -levels)[place], levels[place])
+        vocabulary = len(np.unique(place[is_word & (counts > 0)]))
+        ends = np.cumsum([len(p) for p in packed])[:-1]
+        return pa.table(
+            {
+                "part": rows["part"],
+                "segment": rows["segment"],
+                "n_words": rows["n_words"],
+                "vocabulary": pa.array(np.full(len(packed), vocabulary)),
+                "answers": pa.array([pack(a) for a in np.split(answers, ends)], pa.binary()),
+            }
+        )
+
+    schema = "part long, segment int, n_words int, vocabulary long, answers binary" if answer else "segment int, words binary"
+    return grams.groupBy("segment").applyInArrow(store, schema)
+
+
+def log_chances(seen: np.ndarray, follows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, total: float) -> np.ndarray:
+    """The log10 probability of every token, from the counts of words and of pairs."""
+    # A text begins where another one ended.
+    before = np.append(0.0, seen[:-1])
+    before[starts] = seen[starts + lengths - 1]
+    return np.log10((np.minimum(follows, before) + PRIOR * (seen + SMOOTHING) / total) / (before + PRIOR))
+
+
+def score_by_parts(texts: DataFrame, n_tokens: int, n_parts: int) -> DataFrame:
+    """Scores from a filter that is too large to share.
+
+    The corpus is cut into parts. Each asks every segment once about its different
+    n-grams; what comes back is in their order, so the n-grams themselves need not.
+    """
+    n_filter = filter_words(n_tokens)
+    segments = filter_segments(n_filter)
+    parts = texts.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)))
+
+    def ask(part: pa.Table) -> pa.Table:
+        found = [tokens(t) for t in part["text"].to_pylist()]
+        learns = ~part["held_out"].to_numpy()
+        return pa.Table.from_batches([packed_grams(part["part"][0].as_py(), found, learns, segments)])
+
+    def score(part: pa.Table, answered: pa.Table) -> pa.Table:
+        found = [tokens(t) for t in part["text"].to_pylist()]
+        lengths = np.array([len(f) for f in found])
+        starts = np.cumsum(lengths) - lengths
+        answered = answered.sort_by("segment")
+        answers = [unpack(a).view(np.int64) for a in answered["answers"].to_pylist()]
+        n_words = answered["n_words"].to_pylist()
+        counts = []
+        for grams, got in (
+            (mix(np.concatenate(found)), [a[:k] for a, k in zip(answers, n_words)]),
+            (np.concatenate([pairs(f) for f in found]), [a[k:] for a, k in zip(answers, n_words)]),
+        ):
+            different, place = np.unique(grams, return_inverse=True)
+            if len(different) != sum(map(len, got)):
+                raise RuntimeError("the texts have changed while they were scored; store them first")
+            counts.append(np.concatenate(got)[place])
+        exact, follows = np.maximum(counts[0], 0), LogFrequencyFilter.MIDDLES[counts[1]]
+        seen = np.where(exact > 0, exact, LogFrequencyFilter.MIDDLES[np.maximum(-counts[0], 0)])
+        total = n_tokens + SMOOTHING * (sum(answered["vocabulary"].to_pylist()) + 1)
+        return pa.table(
+            {
+                "id": part["id"],
+                "held_out": part["held_out"],
+                "n_tokens": pa.array(lengths),
+                "n_known": pa.array(np.add.reduceat(exact > 0, starts, dtype=np.int64)),
+                "base_score": pa.array(np.add.reduceat(np.log10((exact + SMOOTHING) / total), starts)),
+                "score": pa.array(np.add.reduceat(log_chances(seen, follows, starts, lengths, total), starts)),
+            }
+        )
+
+    answers = build_filter(parts.groupBy("part").applyInArrow(ask, GRAMS_SCHEMA), n_filter, True)
+    schema = f"id {dict(texts.dtypes)['id']}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, schema)
 
 
 def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,28 +279,41 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
     texts = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~F.coalesce(learns, F.lit(False))).alias("held_out")
     )
+    n_words = F.sum(F.when(~F.col("held_out"), F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1))
+    n_parts = F.ceil(F.sum(F.octet_length("text")) / PART_BYTES)
+    n_tokens, n_parts = texts.agg(F.coalesce(n_words, F.lit(0)), F.greatest(n_parts, F.lit(1))).first()
+    n_filter = filter_words(n_tokens)
+    if n_filter > SHARED_WORDS:
+        return score_by_parts(texts, n_tokens, n_parts).select(
+            F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+        )
     training = texts.where("NOT held_out")
-    words = gram_counts(training, "text", lambda w: w).groupBy("gram").agg(F.sum("n").alias("n"))
+    words = word_counts(training, "text")
     words = materialize(words.withColumn("power", F.length(F.bin("n"))), "words")
-    powers = {r.power: (r.words, r.tokens) for r in words.groupBy("power").agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()}
-    n_words, n_tokens = sum(w for w, _ in powers.values()), sum(t for _, t in powers.values())
+    powers = {r.power: r.words for r in words.groupBy("power").agg(F.count("*").alias("words")).collect()}
     least, room = 64, FREQUENT_WORDS
-    while least > 1 and (room := room - powers.get(least - 1, (0, 0))[0]) >= 0:
+    while least > 1 and (room := room - powers.get(least - 1, 0)) >= 0:
         least -= 1
     frequent = words.where(F.col("power") >= least).select("gram", "n").toArrow()
     order = np.argsort(known := frequent["gram"].to_numpy().view(np.uint64))
-    n_filter = filter_words(n_tokens)
-    stored, bits = build_filter(training, "text", n_filter), None
-    if n_filter <= SHARED_WORDS:
-        size = n_filter // filter_segments(n_filter)
-        bits = np.zeros(n_filter, np.uint64)
-        for row in stored.collect():
-            bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.words, np.uint64)
+    segments = filter_segments(n_filter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_COUNTED):
+                found = [tokens(t) for t in batch.column(0).slice(at, TEXTS_COUNTED).to_pylist()]
+                yield packed_grams(0, found, np.ones(len(found), bool), segments)
+
+    size = n_filter // segments
+    bits = np.zeros(n_filter, np.uint64)
+    for row in build_filter(training.select("text").mapInArrow(count, GRAMS_SCHEMA), n_filter).collect():
+        bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.words, np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast((known[order], frequent["n"].to_numpy()[order], bits))
-    total = n_tokens + SMOOTHING * (n_words + 1)
+    total = n_tokens + SMOOTHING * (sum(powers.values()) + 1)
 
-    def score(batches: Iterable[pa.RecordBatch], count: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-        known, counts, _ = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts, bits = shared.value
+        count = LogFrequencyFilter(bits, segments).count
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -241,11 +329,8 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
                 base = np.log10((exact + SMOOTHING) / total)
                 seen = exact.copy()
                 seen[~is_frequent] = count(mix(all_words[~is_frequent]))
-                # A text begins where another one ended.
-                before = np.append(0.0, seen[:-1])
-                before[starts] = seen[starts + lengths - 1]
-                follows = np.minimum(count(np.concatenate([pairs(f) for f in found])), before)
-                chance = (follows + PRIOR * (seen + SMOOTHING) / total) / (before + PRIOR)
+                follows = count(np.concatenate([pairs(f) for f in found]))
+                scores = log_chances(seen, follows, starts, lengths, total)
                 rare = np.add.reduceat(~is_frequent, starts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -254,7 +339,7 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
                         pa.array(lengths),
                         pa.array(np.add.reduceat(is_frequent, starts, dtype=np.int64)),
                         pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(np.log10(chance), starts)),
+                        pa.array(np.add.reduceat(scores, starts)),
                         pa.ListArray.from_arrays(
                             pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(all_words[~is_frequent].view(np.int64))
                         ),
@@ -263,23 +348,7 @@ def score_documents(docs: DataFrame, learns: Column, id_col: str = "doc_id", tex
                 )
 
     schema = f"id {dict(texts.dtypes)['id']}, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
-
-    def score_by_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return score(batches, LogFrequencyFilter(shared.value[2], filter_segments(n_filter)).count)
-
-    def score_part(part: pa.Table, counted: pa.Table) -> pa.Table:
-        texts = part.select(["id", "text", "held_out"]).combine_chunks()
-        return pa.Table.from_batches(score(texts.to_batches(), looked_up(counted)))
-
-    if bits is not None:
-        scored = texts.select("id", "text", "held_out").mapInArrow(score_by_filter, schema)
-    else:
-        n_parts = F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("text")) / PART_BYTES))
-        # Stored, so that a text stays in its part.
-        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
-        parts = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(rows.agg(F.coalesce(n_parts, F.lit(1))).first()[0])))
-        counted = counts_by_part(parts, materialize(stored, "filter"), n_filter)
-        scored = parts.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(score_part, schema)
+    scored = texts.select("id", "text", "held_out").mapInArrow(score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     # Rare words were scored as unseen; add what their exact counts change.
     rare = scored.select("row", F.explode("rare").alias("gram")).join(words.where(F.col("power") < least), "gram")

@@ -328,6 +328,17 @@ def test_a_filter_too_large_to_share_gives_the_same_scores(spark, monkeypatch):
     assert np.mean([finer[k] == pytest.approx(want[k].score, abs=2) for k in finer]) > 0.9
 
 
+def test_a_filter_too_large_to_share_moves_texts_once_and_stores_no_ngrams(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, prose(k, 80)) for k in range(200)], "doc_id long, text string")
+    stored = []
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 0)
+    monkeypatch.setattr(language_model, "materialize", lambda df, name: stored.append(name) or df)
+    scored = language_model.score_documents(docs, F.col("doc_id") % 10 != 0)
+    assert scored.count() == 200 and not stored
+    scored.collect()
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_filter_never_forgets():
     grams, counts = np.arange(1, 3000, dtype=np.uint64), np.arange(1, 3000)
     size = 1 << 12
