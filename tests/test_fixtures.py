@@ -167,6 +167,17 @@ def test_fits_equal_dense_least_squares(spark):
         assert fits[(term, "simple")]["beta"] == pytest.approx(b1[1], abs=1e-9)
 
 
+def test_dense_term_frequencies_search_no_review_once_per_term(spark):
+    rows = [("u1", "p1", 1, "b a a x", 5.0, True), ("u1", "p1", 1, "b a a x", 5.0, True), ("u2", "p1", 2, "x", 1.0, None)]
+    reviews = spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime long, reviewText string, overall double, verified boolean")
+    obs = A.review_observations(reviews)
+    dense = A.term_frequencies_dense(obs, A.vocabulary(obs, 3))
+    got = sorted((r.reviewerID, r.term, r.rel_freq, r.flag) for r in dense.collect())
+    first = [("u1", "a", 0.5, 1), ("u1", "b", 0.25, 1), ("u1", "x", 0.25, 1)]
+    assert got == sorted(first * 2 + [("u2", "a", 0.0, 0), ("u2", "b", 0.0, 0), ("u2", "x", 1.0, 0)])
+    assert "map_from_entries" not in dense._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_sparse_and_dense_term_frequencies_agree(spark):
     obs = A.review_observations(regression_reviews(spark))
     vocab = A.vocabulary(obs, 1000)
