@@ -584,3 +584,14 @@ def test_holdout_error_matches_brute_force(spark, monkeypatch):
     assert got["n_heldout"] == n_held and got["n_predicted"] == n_pred and n_pred > 0
     assert got["mae"] == pytest.approx(sum(abs(e) for e in errors) / n_pred, abs=1e-9)
     assert got["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / n_pred), abs=1e-9)
+
+
+def test_joining_all_pairs_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    rows = [(f"u{u}", f"p{i}", float((u * i) % 5 - 2)) for u in range(12) for i in range(20 + u)]
+    left = spark.createDataFrame(rows, "reviewerID string, asin string, a_i double")
+    right = left.select("reviewerID", F.col("asin").alias("neighbor"), F.col("a_i").alias("a_j"))
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 200)
+    joined = S.join_by_reviewer(left, right, "neighbor")
+    sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == sum((20 + u) ** 2 for u in range(12))
+    assert len(sizes) > 15 and max(sizes) < 2000
