@@ -44,7 +44,7 @@ def serve(neighbours: DataFrame, reviews: DataFrame, since: int) -> DataFrame:
     active = rated.where(F.col(R.TIME) >= since).select(R.USER).distinct()
     latest = R.latest_ratings(rated.join(active, R.USER, "left_semi")).select(R.USER, R.ITEM, R.RATING)
     latest = materialize(latest, "served-ratings")
-    return S.exclude_rated(S.predict_ratings(latest, neighbours, recommend.MIN_NEIGHBOURS, salted=True), latest)
+    return S.predict_unrated(latest, neighbours, recommend.MIN_NEIGHBOURS)
 
 
 def serve_stored_neighbors(spark: SparkSession, data_dir: str, path: str | None = None, until: int = FITTED_UNTIL) -> DataFrame:
@@ -59,7 +59,7 @@ def top_products(ratings: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH
     Equal predictions are ordered by product.  Reviewers without a prediction are
     absent.  Every task cuts its reviewers' lists to ``k`` before the lists meet.
     """
-    predictions = S.exclude_rated(S.predict_ratings(ratings, neighbours, recommend.MIN_NEIGHBOURS, salted=True), ratings)
+    predictions = S.predict_unrated(ratings, neighbours, recommend.MIN_NEIGHBOURS)
     return S.top_predictions(predictions, k)
 
 

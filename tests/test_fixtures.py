@@ -595,3 +595,13 @@ def test_joining_all_pairs_takes_more_tasks_for_more_pairs(spark, monkeypatch):
     sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert sum(sizes) == sum((20 + u) ** 2 for u in range(12))
     assert len(sizes) > 15 and max(sizes) < 2000
+
+
+def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones(spark):
+    rows = [(f"u{u}", f"p{i}", float((u * 7 + i * i) % 5 + 1)) for u in range(40) for i in range(25) if (u * 3 + i * 5) % 4]
+    ratings = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
+    neighbors = S.top_neighbors(S.item_similarity_all_pairs(ratings), 6).localCheckpoint()
+    want = S.exclude_rated(S.predict_ratings(ratings, neighbors), ratings)
+    for chunk in (3, 2000):
+        got = S.predict_unrated(ratings, neighbors, salt_chunk=chunk)
+        assert sorted(got.collect()) == sorted(want.collect()) != []
