@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -597,7 +598,7 @@ def test_joining_all_pairs_takes_more_tasks_for_more_pairs(spark, monkeypatch):
     assert len(sizes) > 15 and max(sizes) < 2000
 
 
-def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones(spark):
+def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones(spark, monkeypatch):
     rows = [(f"u{u}", f"p{i}", float((u * 7 + i * i) % 5 + 1)) for u in range(40) for i in range(25) if (u * 3 + i * 5) % 4]
     ratings = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
     neighbors = S.top_neighbors(S.item_similarity_all_pairs(ratings), 6).localCheckpoint()
@@ -605,3 +606,8 @@ def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones
     for chunk in (3, 2000):
         got = S.predict_unrated(ratings, neighbors, salt_chunk=chunk)
         assert sorted(got.collect()) == sorted(want.collect()) != []
+    # More rows take more tasks, although their input stays small.
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 200)
+    many = S.predict_unrated(ratings, neighbors)
+    assert sorted(many.collect()) == sorted(want.collect())
+    assert re.search(r"hashpartitioning\(reviewerID#\d+, (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
