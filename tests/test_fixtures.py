@@ -610,4 +610,4 @@ def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones
     monkeypatch.setattr(S, "PAIRS_AT_ONCE", 200)
     many = S.predict_unrated(ratings, neighbors)
     assert sorted(many.collect()) == sorted(want.collect())
-    assert re.search(r"hashpartitioning\(reviewerID#\d+, (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
+    assert re.search(r"hashpartitioning\(reviewerID#\d+, _share#\d+L?, (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
