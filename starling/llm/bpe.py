@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,15 +27,15 @@ from starling.llm.common import Memo
 
 #: How the vocabularies of this kind split a text before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A split always falls before a space that a non-space follows.
-WORD_START = re.compile(r" (?=\S)")
-#: Kept in each Python worker: encoded words, and pairs of tokens with whether they stay apart.
-KEPT_WORDS, KEPT_PAIRS = 60_000, 120_000
+#: Kept in each Python worker: encoded pieces, and pairs of tokens with whether they stay apart.
+KEPT_WORDS, KEPT_PAIRS = 120_000, 200_000
 #: Bytes of a piece that are read before tokens are emitted.
 LOOKAHEAD = 256
 #: Ids that are decoded at a time.
 DECODED_AT_ONCE = 4096
-END = -1
+END, LONGER, SHORTEST = -1, -2, -3
+#: Stands before the first token of a piece.
+START = -1
 
 
 class MergeTransducer:
@@ -55,7 +54,7 @@ class MergeTransducer:
         self.beginnings = {t[:k] for t in ranks for k in range(len(t) + 1)}
         self.states: dict[bytes, dict] = {}
         self.start = self.state(b"")
-        self.apart = Memo(lambda pair: self.stay_apart(self.tokens[pair[0]], self.tokens[pair[1]]), KEPT_PAIRS)
+        self.apart = Memo(self.tokens_stay_apart, KEPT_PAIRS)
         self.parts: dict[bytes, tuple[bytes, bytes] | None] = {}
 
     def state(self, read: bytes) -> dict:
@@ -64,7 +63,8 @@ class MergeTransducer:
             read = read[1:]
         if read not in self.states:
             ends = [read[k:] for k in range(len(read)) if read[k:] in self.ranks]
-            self.states[read] = {"read": read, END: [(self.ranks[t], len(t)) for t in ends]}
+            tokens = [(self.ranks[t], len(t)) for t in ends]
+            self.states[read] = {"read": read, END: tokens, LONGER: tokens[:-1], SHORTEST: tokens[-1] if tokens else None}
         return self.states[read]
 
     def encode(self, piece: bytes) -> list[int]:
@@ -75,6 +75,8 @@ class MergeTransducer:
         """
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) <= LOOKAHEAD:
+            return self.encode_at_once(piece)
         ids: list[int] = []
         last: list[tuple[int, int]] = []  # for each byte since the last emitted token: the token that ends there, its length
         before, state, apart = None, self.start, self.apart
@@ -94,6 +96,29 @@ class MergeTransducer:
                 before, last = ids[-1], last[done:]
         return ids + self.chain(last)
 
+    def encode_at_once(self, piece: bytes) -> list[int]:
+        """Ids of a piece from which nothing is emitted before its end, as of nearly all.
+
+        Some token must end at each byte, so the last one left needs no test.
+        """
+        lasts, lengths = [START], [0]  # the last token of each beginning of the piece, its length
+        state, apart = self.start, self.apart
+        for at, byte in enumerate(piece, 1):
+            state = state.get(byte) or self.arc(state, byte)
+            for token, length in state[LONGER]:
+                if apart[lasts[at - length], token]:
+                    break
+            else:
+                token, length = state[SHORTEST]
+            lasts.append(token)
+            lengths.append(length)
+        ids = []
+        while at:
+            ids.append(lasts[at])
+            at -= lengths[at]
+        ids.reverse()
+        return ids
+
     def arc(self, state: dict, byte: int) -> dict:
         state[byte] = self.state(state["read"] + bytes((byte,)))
         return state[byte]
@@ -122,6 +147,10 @@ class MergeTransducer:
             ways.add(furthest - last[furthest - 1][1])
         return max(0, *ways)
 
+    def tokens_stay_apart(self, pair: tuple[int, int]) -> bool:
+        left, right = pair
+        return left == START or self.stay_apart(self.tokens[left], self.tokens[right])
+
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether encoding ``left + right`` gives these two tokens again.
 
@@ -175,19 +204,15 @@ class BytePairCodec:
         self.transducer = MergeTransducer(self.ranks)
         self.tokens = self.transducer.tokens
         self.pieces = regex.compile(pattern)
-        self.words = Memo(self.encode_word, KEPT_WORDS)
+        self.words = Memo(self.encode_piece, KEPT_WORDS)
 
-    def encode_word(self, word: str) -> bytes:
-        ids = array("I")
-        for piece in self.pieces.findall(word):
-            ids.extend(self.transducer.encode(piece.encode()))
-        return ids.tobytes()
+    def encode_piece(self, piece: str) -> bytes:
+        return array("I", self.transducer.encode(piece.encode())).tobytes()
 
     def encode(self, text: str) -> array:
         """Ids of a whole text, without special tokens."""
-        first, *rest = WORD_START.split(text)
-        ids = array("I", self.encode_word(first))
-        ids.frombytes(b"".join([self.words[" " + w] for w in rest]))
+        ids = array("I")
+        ids.frombytes(b"".join(map(self.words.__getitem__, self.pieces.findall(text))))
         return ids
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:

@@ -27,20 +27,24 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 class Memo(dict):
-    """Results of ``compute`` by key, emptied whenever ``limit`` are held.
+    """Results of ``compute`` by key, at most ``limit`` of them.
 
     Words repeat so often that a few hundred thousand results serve most of a
-    text; the limit bounds the memory of a Python worker.
+    text; the limit bounds the memory of a Python worker.  Whenever half of it
+    is new, the older half goes, except results that were asked for again: rare
+    words do not drive out frequent ones.
     """
 
     def __init__(self, compute: Callable, limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.pop(key) if key in self.older else self.compute(key)
         if len(key) <= LONGEST_KEPT_KEY:
-            if len(self) >= self.limit:
+            if len(self) >= self.limit // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

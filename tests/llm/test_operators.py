@@ -27,7 +27,7 @@ from starling.llm import (
     url_rules,
     web_archive,
 )
-from starling.llm.common import tokenizer_file
+from starling.llm.common import Memo, tokenizer_file
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 PROSE = "the quick brown fox jumps over lazy dogs while seven wizards mix potions under a pale autumn moon".split()
@@ -65,6 +65,24 @@ def test_byte_bpe_equals_the_library_and_decodes(odd):
         assert list(bpe.codec(path).encode(text)) == library.encode_ordinary(text)
 
 
+def test_byte_bpe_encodes_a_word_once_whatever_stands_beside_it(monkeypatch):
+    codec = bpe.BytePairCodec(tokenizer_file(BYTE_BPE))
+    encoded = []
+    encode = codec.transducer.encode
+    monkeypatch.setattr(codec.transducer, "encode", lambda piece: encoded.append(piece) or encode(piece))
+    codec.encode("an enderstion, an enderstion. An enderstion! (an enderstion)")
+    assert encoded.count(b" enderstion") == 1
+
+
+def test_kept_results_stay_while_they_are_asked_for():
+    computed = []
+    kept = Memo(lambda key: computed.append(key) or key.upper(), 10)
+    for n in range(100):
+        assert kept["often"] == "OFTEN" and kept[f"rare {n}"] == f"RARE {n}"
+        assert len(kept) + len(kept.older) <= 10
+    assert computed.count("often") == 1 and len(computed) == 101
+
+
 def test_decoding_keeps_characters_that_tokens_split():
     codec = bpe.codec(tokenizer_file(BYTE_BPE))
     single = [codec.ranks[bytes([b])] for b in ("é" * 5000).encode()]
