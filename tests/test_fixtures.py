@@ -598,6 +598,18 @@ def test_joining_all_pairs_takes_more_tasks_for_more_pairs(spark, monkeypatch):
     assert len(sizes) > 15 and max(sizes) < 2000
 
 
+def test_joining_all_pairs_of_a_prolific_reviewer_repeats_few_ratings(spark, monkeypatch):
+    left = spark.range(400).select(F.lit("u").alias("reviewerID"), F.concat(F.lit("p"), "id").alias("asin"), F.lit(1.0).alias("a_i"))
+    right = left.select("reviewerID", F.col("asin").alias("neighbor"), F.col("a_i").alias("a_j"))
+    repeated = []
+    repartition = type(left).repartition
+    monkeypatch.setattr(type(left), "repartition", lambda side, *by: repeated.append(side.count()) or repartition(side, *by))
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 200)
+    assert S.join_by_reviewer(left, right, "neighbor").count() == 400 * 400
+    # One copy per task that makes 200 pairs would be 800 copies of each rating.
+    assert len(repeated) == 2 and max(repeated) <= 400 * 80
+
+
 def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones(spark, monkeypatch):
     rows = [(f"u{u}", f"p{i}", float((u * 7 + i * i) % 5 + 1)) for u in range(40) for i in range(25) if (u * 3 + i * 5) % 4]
     ratings = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
