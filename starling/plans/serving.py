@@ -25,7 +25,7 @@ LIST_LENGTH = 10
 def fit_neighbours(reviews: DataFrame, path: str | None = None) -> DataFrame:
     """Neighbour lists of all supported products of ``reviews``, written to a table at ``path``."""
     filtered = R.filtered_ratings(reviews, recommend.MIN_USERS, recommend.MIN_ITEMS, store=True)
-    lists = S.top_neighbors(S.item_similarity_all_pairs(filtered, recommend.MIN_COMMON), recommend.NEIGHBOURS)
+    lists = S.top_neighbors_all_items(filtered, recommend.MIN_COMMON, recommend.NEIGHBOURS)
     return write_table(lists, path or work_path(reviews.sparkSession, "neighbours"))
 
 
@@ -66,8 +66,7 @@ def top_products(ratings: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH
 def top_products_per_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for every reviewer, from the neighbour lists of all supported products."""
     filtered = R.filtered_ratings(read_ratings(spark, data_dir), recommend.MIN_USERS, recommend.MIN_ITEMS, store=True)
-    similar = S.item_similarity_all_pairs(filtered, recommend.MIN_COMMON)
-    neighbours = materialize(S.top_neighbors(similar, recommend.NEIGHBOURS), "neighbours")
+    neighbours = materialize(S.top_neighbors_all_items(filtered, recommend.MIN_COMMON, recommend.NEIGHBOURS), "neighbours")
     return top_products(filtered, neighbours)
 
 

@@ -623,3 +623,13 @@ def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones
     many = S.predict_unrated(ratings, neighbors)
     assert sorted(many.collect()) == sorted(want.collect())
     assert re.search(r"hashpartitioning\(reviewerID#\d+, _share#\d+L?, (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
+
+
+def test_similarities_of_all_pairs_are_summed_where_the_pairs_arise(spark, monkeypatch):
+    rows = [(f"u{u}", f"p{i}", float((u * 7 + i * i) % 5 + 1)) for u in range(12) for i in range(200)]
+    ratings = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 400)
+    similar = S.item_similarity_all_pairs(ratings)
+    assert not re.search(r"hashpartitioning\([^)]*neighbor", similar._jdf.queryExecution().executedPlan().toString())
+    sizes = [r["n"] for r in similar.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) > 40 and max(sizes) < 4 * 400
