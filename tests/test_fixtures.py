@@ -622,7 +622,7 @@ def test_predictions_for_unrated_items_are_those_left_after_excluding_rated_ones
     monkeypatch.setattr(S, "PAIRS_AT_ONCE", 200)
     many = S.predict_unrated(ratings, neighbors)
     assert sorted(many.collect()) == sorted(want.collect())
-    assert re.search(r"hashpartitioning\(reviewerID#\d+, _share#\d+L?, (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
+    assert re.search(r"shufflepartitionidpassthrough\(direct_shuffle_partition_id\(_task#\d+L?\), (1\d|[2-9]\d)\), REPARTITION_BY_NUM", many._jdf.queryExecution().executedPlan().toString())
 
 
 def test_similarities_of_all_pairs_are_summed_where_the_pairs_arise(spark, monkeypatch):
@@ -633,3 +633,17 @@ def test_similarities_of_all_pairs_are_summed_where_the_pairs_arise(spark, monke
     assert not re.search(r"hashpartitioning\([^)]*neighbor", similar._jdf.queryExecution().executedPlan().toString())
     sizes = [r["n"] for r in similar.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert len(sizes) > 40 and max(sizes) < 4 * 400
+
+
+def test_neighbour_lists_travel_once_per_group_of_reviewers(spark, monkeypatch):
+    rows = [(f"u{u}", p, 4.0) for u in range(1000) for p in ("a", "b")]
+    ratings = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
+    lists = [(f"p{i}", r, n, 0.5, 50) for i in range(50) for r, n in ((1, "a"), (2, "b"))]
+    neighbors = spark.createDataFrame(lists, "asin string, rank int, neighbor string, sim double, sim_h long")
+    sent = []
+    by_id = type(ratings).repartitionById
+    count = F.sum(F.size("items") + F.size("raters"))
+    monkeypatch.setattr(type(ratings), "repartitionById", lambda df, *by: sent.append(df.agg(count).first()[0]) or by_id(df, *by))
+    assert S.predict_unrated(ratings, neighbors).count() == 1000 * 50
+    # 2000 ratings with 50 listed items each would be 100,000.
+    assert len(sent) == 1 and sent[0] < 5000
